@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewatch.operators import conform, explore
+from casewatch.operators import conform, explore, reports, risk, scorecard
 from casewatch.sources.tables import read_table
 
 
@@ -123,3 +123,115 @@ def approx_case_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def executive_summary_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.executive_summary_by_year(_facts(spark, tables_dir))
+
+
+# Scorecards ----------------------------------------------------------------------------
+
+def _scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scorecard.latest_scorecard(read_table(spark, tables_dir, "model_scores"))
+
+
+def latest_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _scorecard(spark, tables_dir)
+
+
+def best_model_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scorecard.best_model_listing(_scorecard(spark, tables_dir))
+
+
+def unpivot_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scorecard.unpivot_scores(_scorecard(spark, tables_dir))
+
+
+def overall_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scorecard.overall_best_model(_scorecard(spark, tables_dir))
+
+
+def mean_model_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scorecard.mean_model_error(_scorecard(spark, tables_dir))
+
+
+def select_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scorecard.select_best_model(scorecard.unpivot_scores(_scorecard(spark, tables_dir)))
+
+
+def build_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ranking = explore.disease_ranking(_facts(spark, tables_dir))
+    return scorecard.build_scorecard(scorecard.unpivot_scores(_scorecard(spark, tables_dir)), ranking)
+
+
+def scorecard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.scorecard_report(_scorecard(spark, tables_dir))
+
+
+def scorecard_winner_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scorecard.scorecard_winner_audit(read_table(spark, tables_dir, "model_scores"))
+
+
+def stationarity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.stationarity_report(read_table(spark, tables_dir, "stationarity_tests"))
+
+
+def stationarity_verdict_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.stationarity_verdict_audit(read_table(spark, tables_dir, "stationarity_tests"))
+
+
+# District risk -------------------------------------------------------------------------
+
+def _current_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.latest_risk_assessment(read_table(spark, tables_dir, "risk_assessments"),
+                                       read_table(spark, tables_dir, "districts"))
+
+
+def latest_risk_assessment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _current_risk(spark, tables_dir)
+
+
+def risk_tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.risk_tier_counts(_current_risk(spark, tables_dir))
+
+
+def risk_tier_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.risk_tier_shares(_current_risk(spark, tables_dir))
+
+
+def risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.risk_report(_current_risk(spark, tables_dir))
+
+
+def top_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.top_districts(_current_risk(spark, tables_dir), 5)
+
+
+def district_risk_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.district_risk_tiers(explore.district_profile(_facts(spark, tables_dir)))
+
+
+def cluster_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.cluster_districts(explore.district_profile(_facts(spark, tables_dir)))
+
+
+def silhouette_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.silhouette_score(district_risk_tiers(spark, tables_dir))
+
+
+def risk_tier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.risk_tier_comparison(_current_risk(spark, tables_dir),
+                                     district_risk_tiers(spark, tables_dir))
+
+
+def intervention_priorities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    facts = _facts(spark, tables_dir)
+    return risk.intervention_priorities(_current_risk(spark, tables_dir), facts,
+                                        explore.dominant_diseases(facts, 2))
+
+
+# Briefing ------------------------------------------------------------------------------
+
+def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.executive_summary(_facts(spark, tables_dir), _current_risk(spark, tables_dir),
+                                     _scorecard(spark, tables_dir))
+
+
+def insight_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.insight_text(executive_summary(spark, tables_dir))
