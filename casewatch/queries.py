@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewatch.operators import conform, explore, reports, risk, scorecard
+from casewatch.operators import backtest, conform, explore, reports, risk, scorecard, timeseries
 from casewatch.sources.tables import read_table
 
 
@@ -235,3 +235,45 @@ def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def insight_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.insight_text(executive_summary(spark, tables_dir))
+
+
+# Time series and backtests ---------------------------------------------------------------
+
+def _disease_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return explore.monthly_series(_facts(spark, tables_dir))
+
+
+def sarima_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.sarima_forecast(_disease_series(spark, tables_dir))
+
+
+def forecast_all_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.forecast_all_series(_facts(spark, tables_dir))
+
+
+def adf_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.adf_test(_disease_series(spark, tables_dir))
+
+
+def forecast_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.forecast_timeline(_disease_series(spark, tables_dir))
+
+
+def backtest_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backtest.backtest_features(_disease_series(spark, tables_dir))
+
+
+def backtest_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backtest.backtest_linear(backtest_features(spark, tables_dir))
+
+
+def backtest_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backtest.backtest_forest(backtest_features(spark, tables_dir))
+
+
+def backtest_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backtest.backtest_boosted(backtest_features(spark, tables_dir))
+
+
+def backtest_sarima(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backtest.backtest_sarima(_disease_series(spark, tables_dir))
