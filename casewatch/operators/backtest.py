@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casewatch.functions.schemas import flat_schema
 from casewatch.operators.explore import eligible_series
 from casewatch.operators.timeseries import fill_gaps, spread_series
 
@@ -94,7 +95,7 @@ def backtest_sarima(series: DataFrame, holdout: int = 6, min_points: int = 18) -
     coefficients held fixed. A failed fit leaves that disease's predictions null.
     """
     filled = fill_gaps(eligible_series(series, ("disease",), min_points), ("disease",))
-    schema = StructType.fromDDL("disease string, model string, month date, actual double, predicted double")
+    schema = flat_schema("disease string, model string, month date, actual double, predicted double")
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         from casewatch.functions import sarima

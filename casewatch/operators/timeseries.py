@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from casewatch.functions.schemas import flat_schema
 from casewatch.operators.explore import eligible_series
 
 HORIZON_RANGE = (3, 12)
@@ -69,7 +70,7 @@ def sarima_forecast(series: DataFrame, keys: tuple[str, ...] = ("disease",), hor
     keys = tuple(keys)
     filled = fill_gaps(eligible_series(series, keys, min_points), keys)
     fixed = None if params is None else np.asarray(params, dtype=float)
-    schema = StructType(_key_fields(series, keys) + StructType.fromDDL(
+    schema = StructType(_key_fields(series, keys) + flat_schema(
         "step int, last_month date, forecast double, lower double, upper double, status string").fields)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -117,7 +118,7 @@ def adf_test(series: DataFrame, keys: tuple[str, ...] = ("disease",), min_points
     """Augmented Dickey-Fuller test per series, with verdict and the differencing order needed."""
     keys = tuple(keys)
     filled = fill_gaps(eligible_series(series, keys, min_points), keys)
-    schema = StructType(_key_fields(series, keys) + StructType.fromDDL(
+    schema = StructType(_key_fields(series, keys) + flat_schema(
         "n_obs int, lag int, adf_stat double, p_value double, is_stationary boolean, "
         "diff_order int").fields)
 

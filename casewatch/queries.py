@@ -12,7 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewatch.operators import backtest, conform, explore, reports, risk, scorecard, timeseries
+from casewatch.operators import anomalies, backtest, conform, explore, reports, risk, scorecard, timeseries
+from casewatch.plans import evaluate, refresh
+from casewatch.session import scratch_path
+from casewatch.sources import csv
 from casewatch.sources.tables import read_table
 
 
@@ -277,3 +280,25 @@ def backtest_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backtest_sarima(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtest.backtest_sarima(_disease_series(spark, tables_dir))
+
+
+# Anomalies, exports and whole jobs --------------------------------------------------------
+
+def flag_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalies.flag_anomalies(_facts(spark, tables_dir))
+
+
+def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the (unfiltered) selection to a fresh folder in the shared folder and read it back."""
+    path = scratch_path(spark, "export")
+    csv.export_csv(explore.filter_cases(_facts(spark, tables_dir)), path)
+    return csv.read_facts_csv(spark, path)
+
+
+def evaluate_forecast_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluate.evaluate_forecast_models(_facts(spark, tables_dir))
+
+
+def refresh_dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh.refresh_dashboard_tables(spark, _facts(spark, tables_dir),
+                                            scratch_path(spark, "dashboard"))
