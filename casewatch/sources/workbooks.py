@@ -79,7 +79,8 @@ def _cell_value(text: Column, kind: Column, target) -> Column:
     if isinstance(target, BooleanType):
         return F.when(text.isin("1", "true", "TRUE"), F.lit(True)).when(
             text.isin("0", "false", "FALSE"), F.lit(False))
-    number = text.try_cast("decimal(38,12)")
+    # narrow enough that subtracting the epoch and scaling to microseconds loses no digits
+    number = text.try_cast("decimal(24,14)")
     if isinstance(target, DateType):
         return F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor(number).cast("int"))
     if isinstance(target, TimestampType):
