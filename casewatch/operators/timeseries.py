@@ -45,8 +45,9 @@ def fill_gaps(series: DataFrame, keys: tuple[str, ...] = ("disease",)) -> DataFr
     """Every month between each series' first and last month; months without facts get 0."""
     bounds = series.groupBy(*keys).agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
     spine = bounds.select(*keys, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    zero = F.lit(0).cast(series.schema["cases"].dataType)
     return spine.join(series.select(*keys, "month", "cases"), [*keys, "month"], "left").select(
-        *keys, "month", F.coalesce(F.col("cases"), F.lit(0)).cast("bigint").alias("cases"))
+        *keys, "month", F.coalesce(F.col("cases"), zero).alias("cases"))
 
 
 def _too_short(series: DataFrame, keys: tuple[str, ...], min_points: int, extra: dict) -> DataFrame:
