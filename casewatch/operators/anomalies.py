@@ -14,19 +14,45 @@ from pyspark.sql import functions as F
 from casewatch.operators.conform import SERIES_KEYS, facts_cte
 
 
-def flag_anomalies(facts: DataFrame, k: float = 1.5, keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
-    """Every fact with its series' fences and whether it is a spike (above) or a drop (below)."""
+def _with_fences(facts: DataFrame, k: float, keys: tuple[str, ...], extra: tuple[str, ...] = ()) -> DataFrame:
     w = Window.partitionBy(*keys)
     quartiles = F.percentile(F.col("cases").cast("double"), F.array(F.lit(0.25), F.lit(0.75))).over(w)
-    df = facts.select(*keys, "month", "cases", quartiles.alias("q"))
+    df = facts.select(*keys, "month", "cases", *extra, quartiles.alias("q"))
     iqr = F.col("q")[1] - F.col("q")[0]
     lower = F.col("q")[0] - F.lit(k) * iqr
     upper = F.col("q")[1] + F.lit(k) * iqr
-    return df.select(*keys, "month", "cases", lower.alias("lower_fence"), upper.alias("upper_fence")).select(
+    return df.select(*keys, "month", "cases", *extra, lower.alias("lower_fence"),
+                     upper.alias("upper_fence")).select(
         "*", (F.col("cases") > F.col("upper_fence")).alias("is_spike"),
         (F.col("cases") < F.col("lower_fence")).alias("is_drop"))
 
 
+def flag_anomalies(facts: DataFrame, k: float = 1.5, keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
+    """Every fact with its series' fences and whether it is a spike (above) or a drop (below)."""
+    return _with_fences(facts, k, keys)
+
+
+def anomaly_flag_agreement(facts: DataFrame, k: float = 1.5) -> DataFrame:
+    """Per district: how the reporting system's anomaly flag compares with Tukey fences.
+
+    The source's rule is unknown, so this measures it against a transparent
+    one: facts flagged by both, by the source only, by the fences only, and
+    the share of facts where the two agree. A null source flag counts as
+    not flagged.
+    """
+    flagged = _with_fences(facts, k, SERIES_KEYS, ("is_anomaly",))
+    source = F.coalesce(F.col("is_anomaly"), F.lit(False))
+    tukey = F.col("is_spike") | F.col("is_drop")
+    agg = flagged.groupBy("district").agg(
+        F.count(F.lit(1)).alias("n_facts"),
+        F.count_if(source & tukey).alias("n_both"),
+        F.count_if(source & ~tukey).alias("n_source_only"),
+        F.count_if(~source & tukey).alias("n_tukey_only"),
+        F.count_if(source == tukey).alias("n_agree"))
+    return agg.select("district", "n_facts", "n_both", "n_source_only", "n_tukey_only",
+                      (F.col("n_agree") / F.col("n_facts")).alias("agreement"))
+
+
 # DuckDB oracle: DuckDB's quantile_cont interpolates at p(n - 1) as well.
 FLAG_ANOMALIES_SQL = facts_cte("""
 , q AS (
@@ -37,3 +63,18 @@ SELECT f.district, f.disease, f.facility, f.month, f.cases,
        q.q1 - 1.5 * (q.q3 - q.q1) AS lower_fence, q.q3 + 1.5 * (q.q3 - q.q1) AS upper_fence,
        f.cases > q.q3 + 1.5 * (q.q3 - q.q1) AS is_spike, f.cases < q.q1 - 1.5 * (q.q3 - q.q1) AS is_drop
 FROM facts f JOIN q USING (district, disease, facility)""".replace("\n, q AS", ", q AS", 1))
+
+ANOMALY_FLAG_AGREEMENT_SQL = facts_cte("""
+, q AS (
+  SELECT district, disease, facility,
+         quantile_cont(cases, 0.25) AS q1, quantile_cont(cases, 0.75) AS q3
+  FROM facts GROUP BY district, disease, facility),
+f AS (
+  SELECT f.district, coalesce(f.is_anomaly, false) AS src,
+         f.cases > q.q3 + 1.5 * (q.q3 - q.q1) OR f.cases < q.q1 - 1.5 * (q.q3 - q.q1) AS tk
+  FROM facts f JOIN q USING (district, disease, facility))
+SELECT district, count(*) AS n_facts, count(*) FILTER (WHERE src AND tk) AS n_both,
+       count(*) FILTER (WHERE src AND NOT tk) AS n_source_only,
+       count(*) FILTER (WHERE NOT src AND tk) AS n_tukey_only,
+       (count(*) FILTER (WHERE src = tk))::DOUBLE / count(*) AS agreement
+FROM f GROUP BY district""".replace("\n, q AS", ", q AS", 1))

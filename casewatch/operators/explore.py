@@ -271,6 +271,29 @@ def executive_summary_by_year(facts: DataFrame) -> DataFrame:
         "top_district", "top_district_cases", "dominant_disease", "dominant_disease_cases")
 
 
+def reporting_delay_by_month(raw: DataFrame, late_after_days: int = 60) -> DataFrame:
+    """Per reported month: valid reports, how many arrived late, and the median delay.
+
+    The delay is the number of days from the month's last day to the
+    arrival date. Recent months stay incomplete until late reports arrive,
+    so this tells a reader how far back the latest counts can be trusted.
+    Copies of a report count once. Delays are whole days within a bounded
+    range, so the exact median keeps one counter per distinct delay.
+    """
+    from casewatch.operators.conform import valid_reports
+
+    reports = valid_reports(raw).select("report_id", "month", "received_at").dropDuplicates(["report_id"])
+    delay = F.datediff(F.to_date("received_at"), F.last_day("month"))
+    agg = reports.select("month", delay.alias("delay")).groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_reports"),
+        F.count_if(F.col("delay") > late_after_days).alias("n_late"),
+        F.percentile(F.col("delay").cast("double"), F.lit(0.5)).alias("median_delay_days"),
+        F.max("delay").alias("max_delay_days"))
+    return agg.select("month", "n_reports", "n_late",
+                      (F.col("n_late") / F.col("n_reports")).alias("late_share"),
+                      "median_delay_days", "max_delay_days")
+
+
 # DuckDB oracles: each states the operator's result over the clean facts.
 SELECTED_FACTS_SQL = facts_cte("SELECT * FROM facts")
 CASE_LISTING_SQL = facts_cte(
@@ -378,3 +401,22 @@ SELECT cov.*, d.district AS top_district, d.c AS top_district_cases,
        s.disease AS dominant_disease, s.c AS dominant_disease_cases
 FROM cov JOIN d ON d.year = cov.year AND d.r = 1 JOIN s ON s.year = cov.year AND s.r = 1
 """.replace("\n, cov AS", ", cov AS", 1))
+
+
+def _reporting_delay_sql() -> str:
+    n = duckdb_normalize
+    return f"""
+WITH r AS (
+  SELECT DISTINCT report_id, CAST(date_trunc('month', month) AS DATE) AS month, received_at
+  FROM case_counts
+  WHERE {n('district')} IS NOT NULL AND {n('disease')} IS NOT NULL AND {n('facility')} IS NOT NULL
+    AND month IS NOT NULL AND cases IS NOT NULL AND cases >= 0),
+d AS (SELECT month, CAST(date_diff('day', last_day(month), CAST(received_at AS DATE)) AS INTEGER) AS delay
+      FROM r)
+SELECT month, count(*) AS n_reports, count(*) FILTER (WHERE delay > 60) AS n_late,
+       (count(*) FILTER (WHERE delay > 60))::DOUBLE / count(*) AS late_share,
+       quantile_cont(delay, 0.5)::DOUBLE AS median_delay_days, max(delay) AS max_delay_days
+FROM d GROUP BY month"""
+
+
+REPORTING_DELAY_BY_MONTH_SQL = _reporting_delay_sql()

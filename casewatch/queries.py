@@ -302,3 +302,13 @@ def evaluate_forecast_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.refresh_dashboard_tables(spark, _facts(spark, tables_dir),
                                             scratch_path(spark, "dashboard"))
+
+
+# Data quality ---------------------------------------------------------------------------
+
+def reporting_delay_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return explore.reporting_delay_by_month(_raw(spark, tables_dir))
+
+
+def anomaly_flag_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalies.anomaly_flag_agreement(_facts(spark, tables_dir))
