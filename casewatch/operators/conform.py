@@ -67,14 +67,8 @@ def valid_reports(raw: DataFrame) -> DataFrame:
     return normalized_reports(raw).where(F.col("reason").isNull()).drop("reason")
 
 
-def latest_per_grain(reports: DataFrame) -> DataFrame:
-    """One row per grain: the report with the latest ``received_at``, ties to the larger id.
-
-    Works on any mix of valid normalized reports and stored fact rows, which is
-    what makes merging new reports into a stored table idempotent.
-    """
-    latest = F.max(F.struct("received_at", "report_id", "cases", "is_anomaly")).alias("latest")
-    return reports.groupBy(*GRAIN).agg(latest).select(
+def _fact_rows(grouped: DataFrame) -> DataFrame:
+    return grouped.select(
         *GRAIN,
         F.year("month").alias("year"),
         F.date_format("month", "yyyy-MM").alias("period"),
@@ -85,14 +79,34 @@ def latest_per_grain(reports: DataFrame) -> DataFrame:
     )
 
 
+def latest_per_grain(reports: DataFrame) -> DataFrame:
+    """One row per grain: the report with the latest ``received_at``, ties to the larger id.
+
+    Works on any mix of valid normalized reports and stored fact rows, which is
+    what makes merging new reports into a stored table idempotent.
+    """
+    latest = F.max(F.struct("received_at", "report_id", "cases", "is_anomaly")).alias("latest")
+    return _fact_rows(reports.groupBy(*GRAIN).agg(latest))
+
+
 def conform_cases(raw: DataFrame) -> DataFrame:
     """The clean fact table: one current, valid row per district, disease, facility and month.
 
     Keys are trimmed of Unicode white space and upper-cased, months moved to
     their first day, year and period derived from the month, invalid reports
     dropped, and among the rest the latest received report of each grain kept.
+
+    Validity leads the ordering struct instead of filtering the reports
+    first: a filter would be pushed below the normalization and evaluate it
+    twice, while here each key is normalized once per report. A grain whose
+    reports are all invalid (null keys form their own groups) has a false
+    maximum and is dropped after the aggregate.
     """
-    return latest_per_grain(valid_reports(raw))
+    reports = normalized_reports(raw)
+    latest = F.max(F.struct(F.col("reason").isNull().alias("valid"), "received_at", "report_id",
+                            "cases", "is_anomaly")).alias("latest")
+    grouped = reports.groupBy(*GRAIN).agg(latest).where(F.col("latest.valid"))
+    return _fact_rows(grouped)
 
 
 def quarantine_case_reports(raw: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.functions.keys import duckdb_normalize, normalize_key, normalize_label
+from casewatch.session import shared_dir
 
 # Tier names, from the highest group mean down.
 TIERS = ("high", "medium", "low")
@@ -114,7 +115,10 @@ def cluster_districts(profile: DataFrame, k: int = 3,
     assembled = VectorAssembler(inputCols=list(features), outputCol="raw").transform(data)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True,
                             withStd=True).fit(assembled).transform(assembled).select("district", "features")
-    scaled = scaled.checkpoint() if len(seeds) > 1 else scaled
+    if len(seeds) > 1:
+        # every restart reads the same standardized profile: cut its lineage once
+        shared_dir(profile.sparkSession)
+        scaled = scaled.checkpoint()
     best = None
     for seed in seeds:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(scaled)

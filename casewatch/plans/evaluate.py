@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.operators import backtest, explore, scorecard
+from casewatch.session import shared_dir
 
 SCORECARD_COLUMNS = ("disease_code", "disease", *scorecard.SCORE_COLUMNS, "best_model")
 
@@ -16,6 +17,7 @@ def evaluate_forecast_models(facts: DataFrame, holdout: int = 6, seed: int = 42)
     Returns the wide scorecard: code from the disease's case rank, the twelve
     scores, and the lowest-RMSE model as winner.
     """
+    shared_dir(facts.sparkSession)
     series = explore.monthly_series(facts)
     features = backtest.backtest_features(series, holdout).checkpoint(eager=True)
     predictions = (backtest.backtest_linear(features)

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from casewatch.operators import explore, risk, timeseries
 from casewatch.plans.evaluate import write_scorecard
+from casewatch.session import shared_dir
 
 
 def refresh_dashboard_tables(spark: SparkSession, facts: DataFrame, out_dir: str) -> DataFrame:
     """Recompute and replace the dashboard's derived tables under ``out_dir``."""
+    shared_dir(spark)
+    # the facts feed four tables: compute them once and cut the lineage
     facts = facts.checkpoint(eager=True)
     base = out_dir.rstrip("/")
     profile = explore.district_profile(facts)

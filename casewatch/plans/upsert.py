@@ -40,8 +40,7 @@ def merge_reports(spark: SparkSession, batch: DataFrame, facts_path: str, quaran
             *GRAIN, "received_at", "report_id", "cases", "is_anomaly")))
         # the merged partitions are computed from the table being replaced: cut the lineage first
         merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year").parquet(facts_path))
+        write_facts(merged, facts_path, mode="dynamic")
     else:
         write_facts(latest_per_grain(incoming), facts_path)
     rejected = quarantine_case_reports(batch).withColumn("batch_id", F.lit(int(batch_id)))
