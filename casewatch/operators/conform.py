@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.functions.keys import duckdb_normalize, normalize_key
+from casewatch.functions.keys import duckdb_normalize, normalize_key, strip_ws
 
 GRAIN = ("district", "disease", "facility", "month")
 SERIES_KEYS = ("district", "disease", "facility")
@@ -111,9 +111,10 @@ def conform_cases(raw: DataFrame) -> DataFrame:
 
 def quarantine_case_reports(raw: DataFrame) -> DataFrame:
     """Every distinct rejected report with the first rule it breaks and its raw values."""
-    keys = {c: normalize_key(c) for c in ("district", "disease", "facility")}
+    # a key normalizes to null exactly when it is null or only white space; case plays no part
+    keys = {c: F.nullif(strip_ws(c), F.lit("")) for c in ("district", "disease", "facility")}
     reason = rejection_reason(keys["district"], keys["disease"], keys["facility"],
-                              F.trunc("month", "month"), F.col("cases"))
+                              F.col("month"), F.col("cases"))
     rejected = raw.select(
         "report_id", reason.alias("reason"), "district", "disease", "facility",
         "month", F.col("cases").cast("bigint").alias("cases"), "received_at",
