@@ -121,3 +121,25 @@ def backtest_sarima(series: DataFrame, holdout: int = 6, min_points: int = 18) -
             run, schema).select(
             "disease", "model", "month", "actual",
             F.when(~F.isnan("predicted"), F.col("predicted")).alias("predicted"))
+
+
+def _features_sql() -> str:
+    from casewatch.operators.timeseries import FILLED_SERIES_SQL
+
+    return FILLED_SERIES_SQL + """,
+lagged AS (
+  SELECT disease, month,
+         CAST(row_number() OVER w - 1 AS INTEGER) AS t,
+         sin(2 * pi() * month(month) / 12.0) AS month_sin, cos(2 * pi() * month(month) / 12.0) AS month_cos,
+         CAST(lag(cases, 1) OVER w AS DOUBLE) AS lag1, CAST(lag(cases, 2) OVER w AS DOUBLE) AS lag2,
+         CAST(lag(cases, 3) OVER w AS DOUBLE) AS lag3, CAST(lag(cases, 12) OVER w AS DOUBLE) AS lag12,
+         CAST(cases AS DOUBLE) AS cases,
+         CASE WHEN row_number() OVER (PARTITION BY disease ORDER BY month DESC) <= 6
+              THEN 'test' ELSE 'train' END AS split
+  FROM filled WINDOW w AS (PARTITION BY disease ORDER BY month))
+SELECT disease, month, t, month_sin, month_cos, lag1, lag2, lag3, lag12, (lag1 + lag2 + lag3) / 3 AS mean3,
+       cases, split
+FROM lagged WHERE t >= 12"""
+
+
+BACKTEST_FEATURES_SQL = _features_sql()

@@ -252,3 +252,24 @@ RISK_TIER_SHARES_SQL = risk_cte(
 TOP_DISTRICTS_SQL = risk_cte(
     "SELECT CAST(row_number() OVER (ORDER BY total_cases DESC, district) AS INTEGER) AS rank, "
     "district, total_cases, risk_tier FROM current ORDER BY rank LIMIT 5")
+
+
+
+def _intervention_sql() -> str:
+    from casewatch.operators.conform import CLEAN_FACTS_SQL
+
+    return f"""
+WITH facts AS ({CLEAN_FACTS_SQL}),
+current AS ({LATEST_RISK_ASSESSMENT_SQL}),
+dom AS (
+  SELECT disease, row_number() OVER (ORDER BY total DESC, disease) AS rank
+  FROM (SELECT disease, sum(cases) AS total FROM facts GROUP BY disease)
+  QUALIFY rank <= 2),
+pairs AS (SELECT c.district, d.disease, d.rank FROM current c, dom d WHERE c.risk_tier = 'high')
+SELECT p.district, p.disease, CAST(p.rank AS INTEGER) AS disease_rank,
+       CAST(coalesce(sum(f.cases), 0) AS BIGINT) AS cases
+FROM pairs p LEFT JOIN facts f ON f.district = p.district AND f.disease = p.disease
+GROUP BY p.district, p.disease, p.rank"""
+
+
+INTERVENTION_PRIORITIES_SQL = _intervention_sql()

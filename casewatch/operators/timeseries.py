@@ -182,3 +182,33 @@ def forecast_timeline(series: DataFrame, horizon: int = 6, min_points: int = 18)
         F.col("cases").cast("bigint").alias("cases"), "forecast", "lower", "upper")
 
 
+
+
+def _filled_series_sql() -> str:
+    """DuckDB: every eligible disease series with interior months filled with 0, as ``filled``."""
+    from casewatch.operators.conform import CLEAN_FACTS_SQL
+
+    return f"""
+WITH facts AS ({CLEAN_FACTS_SQL}),
+s AS (SELECT disease, month, sum(cases) AS cases FROM facts GROUP BY disease, month),
+e AS (SELECT * FROM s WHERE disease IN (SELECT disease FROM s GROUP BY disease HAVING count(*) >= 18)),
+b AS (SELECT disease, min(month) AS lo, max(month) AS hi FROM e GROUP BY disease),
+spine AS (SELECT disease, hi, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM b),
+filled AS (SELECT sp.disease, sp.month, sp.hi, CAST(coalesce(e.cases, 0) AS BIGINT) AS cases
+           FROM spine sp LEFT JOIN e ON e.disease = sp.disease AND e.month = sp.month)"""
+
+
+FILLED_SERIES_SQL = _filled_series_sql()
+FORECAST_TIMELINE_SQL = FILLED_SERIES_SQL + """,
+fc AS (
+  SELECT f.disease, CAST(f.month + INTERVAL 12 MONTH AS DATE) AS month,
+         CAST(date_diff('month', f.hi, CAST(f.month + INTERVAL 12 MONTH AS DATE)) AS INTEGER) AS step,
+         CAST(f.cases + t.cases - t12.cases AS DOUBLE) AS forecast
+  FROM filled f
+  JOIN filled t ON t.disease = f.disease AND t.month = f.hi
+  JOIN filled t12 ON t12.disease = f.disease AND t12.month = CAST(f.hi - INTERVAL 12 MONTH AS DATE))
+SELECT disease, month, 'history' AS kind, NULL::INTEGER AS step, cases, NULL::DOUBLE AS forecast,
+       NULL::DOUBLE AS lower, NULL::DOUBLE AS upper FROM filled
+UNION ALL
+SELECT disease, month, 'forecast', step, NULL::BIGINT, forecast, forecast, forecast FROM fc
+WHERE step BETWEEN 1 AND 6"""
