@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casewatch.functions.schemas import flat_schema
-from casewatch.operators.explore import eligible_series
 from casewatch.operators.timeseries import fill_gaps, spread_series
 
 LEVEL_FEATURES = ("lag1", "lag2", "lag3", "lag12", "mean3")
@@ -29,7 +28,7 @@ PREDICTION_COLUMNS = ("disease", "model", "month", "actual", "predicted")
 
 def backtest_features(series: DataFrame, holdout: int = 6, min_points: int = 18) -> DataFrame:
     """Per disease and month: time index, month cycle, lags 1-3 and 12, their mean, and the split."""
-    filled = fill_gaps(eligible_series(series, ("disease",), min_points), ("disease",))
+    filled = fill_gaps(series, ("disease",), min_points)
     w = Window.partitionBy("disease").orderBy("month")
     cycle = 2.0 * math.pi * F.month("month") / 12.0
     lags = {f"lag{k}": F.lag("cases", k).over(w).cast("double") for k in (1, 2, 3, 12)}
@@ -94,7 +93,7 @@ def backtest_sarima(series: DataFrame, holdout: int = 6, min_points: int = 18) -
     test month is then predicted from all actual values before it with the
     coefficients held fixed. A failed fit leaves that disease's predictions null.
     """
-    filled = fill_gaps(eligible_series(series, ("disease",), min_points), ("disease",))
+    filled = fill_gaps(series, ("disease",), min_points)
     schema = flat_schema("disease string, model string, month date, actual double, predicted double")
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:

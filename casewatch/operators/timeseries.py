@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from casewatch.functions.schemas import flat_schema
-from casewatch.operators.explore import eligible_series
 
 HORIZON_RANGE = (3, 12)
 
@@ -41,18 +40,38 @@ def spread_series(filled: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return filled.repartition(count, *keys)
 
 
-def fill_gaps(series: DataFrame, keys: tuple[str, ...] = ("disease",)) -> DataFrame:
-    """Every month between each series' first and last month; months without facts get 0."""
-    bounds = series.groupBy(*keys).agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    spine = bounds.select(*keys, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+def _series_summary(series: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """One row per series: first and last month, observed months, and a month -> cases map.
+
+    A series holds one value per calendar month, so the map is bounded by the
+    length of the calendar, not by the size of the fact table.
+    """
+    return series.groupBy(*keys).agg(
+        F.min("month").alias("lo"), F.max("month").alias("hi"), F.count(F.lit(1)).alias("n_points"),
+        F.map_from_entries(F.collect_list(F.struct("month", "cases"))).alias("values"))
+
+
+def _expand(summary: DataFrame, keys: tuple[str, ...], zero) -> DataFrame:
+    months = F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    return summary.select(*keys, months, "values").select(
+        *keys, "month", F.coalesce(F.col("values")[F.col("month")], zero).alias("cases"))
+
+
+def fill_gaps(series: DataFrame, keys: tuple[str, ...] = ("disease",), min_points: int = 0) -> DataFrame:
+    """Every month between each series' first and last month; months without facts get 0.
+
+    Series with fewer than ``min_points`` observed months are left out. One
+    grouping pass, no join: the series table is read once.
+    """
     zero = F.lit(0).cast(series.schema["cases"].dataType)
-    return spine.join(series.select(*keys, "month", "cases"), [*keys, "month"], "left").select(
-        *keys, "month", F.coalesce(F.col("cases"), zero).alias("cases"))
+    summary = _series_summary(series, keys)
+    if min_points:
+        summary = summary.where(F.col("n_points") >= min_points)
+    return _expand(summary, keys, zero)
 
 
-def _too_short(series: DataFrame, keys: tuple[str, ...], min_points: int, extra: dict) -> DataFrame:
-    counts = series.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") < min_points).select(
+def _too_short(summary: DataFrame, keys: tuple[str, ...], min_points: int, extra: dict) -> DataFrame:
+    return summary.where(F.col("n_points") < min_points).select(
         *keys, *[F.lit(None).cast(t).alias(c) for c, t in extra.items()], F.lit("too_short").alias("status"))
 
 
@@ -69,7 +88,9 @@ def sarima_forecast(series: DataFrame, keys: tuple[str, ...] = ("disease",), hor
     if not HORIZON_RANGE[0] <= horizon <= HORIZON_RANGE[1]:
         raise ValueError(f"horizon must lie in {HORIZON_RANGE}, got {horizon}")
     keys = tuple(keys)
-    filled = fill_gaps(eligible_series(series, keys, min_points), keys)
+    summary = _series_summary(series, keys)
+    zero = F.lit(0).cast(series.schema["cases"].dataType)
+    filled = _expand(summary.where(F.col("n_points") >= min_points), keys, zero)
     fixed = None if params is None else np.asarray(params, dtype=float)
     schema = StructType(_key_fields(series, keys) + flat_schema(
         "step int, last_month date, forecast double, lower double, upper double, status string").fields)
@@ -102,8 +123,8 @@ def sarima_forecast(series: DataFrame, keys: tuple[str, ...] = ("disease",), hor
     result = fitted.select(
         *keys, "step", F.when(F.col("step").isNotNull(), F.add_months("last_month", F.col("step")))
         .alias("month"), "forecast", "lower", "upper", "status")
-    short = _too_short(series, keys, min_points, {"step": "int", "month": "date", "forecast": "double",
-                                                   "lower": "double", "upper": "double"})
+    short = _too_short(summary, keys, min_points, {"step": "int", "month": "date", "forecast": "double",
+                                                    "lower": "double", "upper": "double"})
     return result.unionByName(short)
 
 
@@ -118,7 +139,7 @@ def adf_test(series: DataFrame, keys: tuple[str, ...] = ("disease",), min_points
              alpha: float = 0.05) -> DataFrame:
     """Augmented Dickey-Fuller test per series, with verdict and the differencing order needed."""
     keys = tuple(keys)
-    filled = fill_gaps(eligible_series(series, keys, min_points), keys)
+    filled = fill_gaps(series, keys, min_points)
     schema = StructType(_key_fields(series, keys) + flat_schema(
         "n_obs int, lag int, adf_stat double, p_value double, is_stationary boolean, "
         "diff_order int").fields)
@@ -173,7 +194,7 @@ def seasonal_naive_forecast(filled: DataFrame, keys: tuple[str, ...] = ("disease
 def forecast_timeline(series: DataFrame, horizon: int = 6, min_points: int = 18) -> DataFrame:
     """History and forecast of every eligible disease series on one time axis, marked by ``kind``."""
     keys = ("disease",)
-    filled = fill_gaps(eligible_series(series, keys, min_points), keys)
+    filled = fill_gaps(series, keys, min_points)
     history = filled.select(*keys, "month", F.lit("history").alias("kind"), "cases")
     ahead = seasonal_naive_forecast(filled, keys, horizon).select(
         *keys, "month", F.lit("forecast").alias("kind"), "step", "forecast", "lower", "upper")
