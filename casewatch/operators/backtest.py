@@ -79,11 +79,18 @@ def backtest_forest(features: DataFrame, seed: int = 42, num_trees: int = 100) -
     return _pooled(features, RandomForestRegressor(numTrees=num_trees, maxDepth=6, seed=seed), "RF")
 
 
-def backtest_boosted(features: DataFrame, seed: int = 42, rounds: int = 60) -> DataFrame:
-    """Hold-out predictions of pooled gradient-boosted trees, the XGB family of the scorecard."""
+def backtest_boosted(features: DataFrame, seed: int = 42, rounds: int = 100) -> DataFrame:
+    """Hold-out predictions of pooled gradient-boosted trees, the XGB family of the scorecard.
+
+    A monthly backtest trains on a few dozen months per disease, so the
+    ensemble is kept shallow (depth 2), slow (step 0.05) and subsampled;
+    deeper trees fit the training months and lose on the hold-out.
+    """
     from pyspark.ml.regression import GBTRegressor
 
-    return _pooled(features, GBTRegressor(maxIter=rounds, maxDepth=4, stepSize=0.1, seed=seed), "XGB")
+    model = GBTRegressor(maxIter=rounds, maxDepth=2, stepSize=0.05, subsamplingRate=0.8,
+                         minInstancesPerNode=5, seed=seed)
+    return _pooled(features, model, "XGB")
 
 
 def backtest_sarima(series: DataFrame, holdout: int = 6, min_points: int = 18) -> DataFrame:
