@@ -187,11 +187,20 @@ def dominant_diseases_by_district(facts: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("district", "rank", "disease", "cases")
 
 
+def ranked(df: DataFrame, by: str, tie_break: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Number rows from 1 within each key by ``by`` descending, ties by ``tie_break`` ascending.
+
+    Ranks are never shared. Use it on aggregated rows (one per district,
+    disease or year), so each window partition stays a short list.
+    """
+    order = Window.partitionBy(*keys).orderBy(F.desc(by), tie_break)
+    return df.withColumn("rank", F.row_number().over(order))
+
+
 def ranked_districts(facts: DataFrame) -> DataFrame:
     """Districts numbered within each year by their case totals, ties by name."""
     sums = facts.groupBy("year", "district").agg(F.sum("cases").alias("cases"))
-    order = Window.partitionBy("year").orderBy(F.desc("cases"), "district")
-    return sums.select("year", "district", "cases", F.row_number().over(order).alias("rank"))
+    return ranked(sums, "cases", "district", ("year",)).select("year", "district", "cases", "rank")
 
 
 def district_profile(facts: DataFrame) -> DataFrame:

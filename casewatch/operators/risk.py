@@ -141,6 +141,22 @@ def label_risk_tiers(clustered: DataFrame) -> DataFrame:
     return clustered.join(named, "cluster").select("district", "cluster", "total_cases", "risk_tier")
 
 
+def squared_silhouette(tiers: DataFrame, features: tuple[str, ...] = ("total_cases",)) -> float:
+    """MLlib's silhouette (squared Euclidean distance) of a grouping, for many points or features.
+
+    It needs only per-cluster sums, so it scales to any number of points, but
+    it differs from the classical Euclidean definition of ``silhouette_score``.
+    """
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+
+    data = VectorAssembler(inputCols=list(features), outputCol="features").transform(
+        tiers.where(F.col("risk_tier").isNotNull()).select(
+            *[F.col(c).cast("double").alias(c) for c in features], "risk_tier"))
+    indexed = StringIndexer(inputCol="risk_tier", outputCol="cluster").fit(data).transform(data)
+    return ClusteringEvaluator(predictionCol="cluster", distanceMeasure="squaredEuclidean").evaluate(indexed)
+
+
 def silhouette_score(tiers: DataFrame, feature: str = "total_cases") -> DataFrame:
     """Mean silhouette of a grouping of districts on one feature (Euclidean distance).
 

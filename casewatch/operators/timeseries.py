@@ -191,16 +191,26 @@ def seasonal_naive_forecast(filled: DataFrame, keys: tuple[str, ...] = ("disease
         *keys, "month", "step", "forecast", F.col("forecast").alias("lower"), F.col("forecast").alias("upper"))
 
 
+def timeline(history: DataFrame, forecast: DataFrame, keys: tuple[str, ...] = ("disease",)) -> DataFrame:
+    """History rows and forecast rows (with interval bounds) of each series on one time axis.
+
+    ``forecast`` is any forecast table with ``step``, ``month``, ``forecast``,
+    ``lower`` and ``upper`` (for example ``sarima_forecast``); rows without a
+    forecast (too short, failed) are left out. ``kind`` tells the rows apart.
+    """
+    past = history.select(*keys, "month", F.lit("history").alias("kind"), "cases")
+    ahead = forecast.where(F.col("step").isNotNull()).select(
+        *keys, "month", F.lit("forecast").alias("kind"), "step", "forecast", "lower", "upper")
+    return past.unionByName(ahead, allowMissingColumns=True).select(
+        *keys, "month", "kind", F.col("step").cast("int").alias("step"),
+        F.col("cases").cast("bigint").alias("cases"), "forecast", "lower", "upper")
+
+
 def forecast_timeline(series: DataFrame, horizon: int = 6, min_points: int = 18) -> DataFrame:
-    """History and forecast of every eligible disease series on one time axis, marked by ``kind``."""
+    """History and six-month zero-coefficient forecast of every eligible disease series on one axis."""
     keys = ("disease",)
     filled = fill_gaps(series, keys, min_points)
-    history = filled.select(*keys, "month", F.lit("history").alias("kind"), "cases")
-    ahead = seasonal_naive_forecast(filled, keys, horizon).select(
-        *keys, "month", F.lit("forecast").alias("kind"), "step", "forecast", "lower", "upper")
-    return history.unionByName(ahead, allowMissingColumns=True).select(
-        "disease", "month", "kind", F.col("step").cast("int").alias("step"),
-        F.col("cases").cast("bigint").alias("cases"), "forecast", "lower", "upper")
+    return timeline(filled, seasonal_naive_forecast(filled, keys, horizon), keys)
 
 
 

@@ -136,6 +136,14 @@ def read_workbooks(spark: SparkSession, folder: str, schema: StructType,
     return records.select(*cols)
 
 
+DOMINANT_WORKBOOK_SCHEMA = flat_schema("rank int, disease string, total_cases bigint")
+
+
+def read_dominant_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-disease workbooks (rank, disease, total cases) as typed rows."""
+    return read_workbooks(spark, folder, DOMINANT_WORKBOOK_SCHEMA)
+
+
 def read_risk_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """District risk-tier workbooks as typed risk-assessment rows."""
     return read_workbooks(spark, folder, RISK_WORKBOOK_SCHEMA)

@@ -147,3 +147,8 @@ def test_tier_counts_and_shares(spark):
     assert tuple(risk.risk_tier_counts(current).first()) == (1, 2, 0)
     shares = {r.risk_tier: r.pct for r in risk.risk_tier_shares(current).collect()}
     assert shares == pytest.approx({"high": 100 / 3, "medium": 200 / 3})
+
+
+def test_squared_silhouette_form(spark):
+    tiers = risk.district_risk_tiers(profile(spark, [10, 12, 50, 54, 100, 110]))
+    assert risk.squared_silhouette(tiers) == pytest.approx(0.983844, abs=1e-6)

@@ -108,3 +108,11 @@ def test_timeline_stand_in_forecast(spark):
     t = len(values) - 1
     assert forecast == [(h, float(values[t + h - 12] + values[t] - values[t - 12])) for h in range(1, 7)]
     assert sum(r.kind == "history" for r in rows) == 30
+
+
+def test_timeline_of_a_fitted_forecast(spark):
+    series = series_df(spark, {"a": trend_series(), "short": trend_series(10)})
+    rows = timeseries.timeline(timeseries.fill_gaps(series), timeseries.sarima_forecast(series)).collect()
+    kinds = {(r.disease, r.kind) for r in rows}
+    assert kinds == {("a", "history"), ("a", "forecast"), ("short", "history")}
+    assert sum(r.kind == "forecast" for r in rows) == 6
