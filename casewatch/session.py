@@ -34,9 +34,39 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
     spark.sparkContext.setLogLevel("ERROR")
     for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode"):
         spark.conf.set(key, conf[key])
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session (once per session).
+
+    Grouped pandas functions run the per-series numerics on the executors,
+    which need the package. Where it is installed on every executor this is
+    not needed; otherwise the package is zipped and added with
+    ``addPyFile``, which Spark copies to each executor.
+    """
+    if spark.conf.get("casewatch.package.shipped", "false") == "true":
+        return
+    import os
+    import tempfile
+    import zipfile
+
+    import casewatch
+
+    root = os.path.dirname(os.path.abspath(casewatch.__file__))
+    parent = os.path.dirname(root)
+    target = os.path.join(tempfile.mkdtemp(prefix="casewatch-package-"), "casewatch.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    archive.write(path, os.path.relpath(path, parent))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set("casewatch.package.shipped", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

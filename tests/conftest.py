@@ -1,14 +1,9 @@
 import os
-import sys
 from pathlib import Path
 
 import pytest
 
-ROOT = Path(__file__).resolve().parent.parent
-if str(ROOT) not in sys.path:
-    sys.path.insert(0, str(ROOT))
-
-from casewatch.session import local_session  # noqa: E402
+from casewatch.session import local_session
 
 
 def data_root() -> Path:
@@ -17,22 +12,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores="*", shuffle_partitions=8)
-    os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
-    session.sparkContext.addPyFile(str(_zip_package()))
-    yield session
-
-
-def _zip_package() -> Path:
-    """Ship the package to Python workers so grouped pandas functions can import it."""
-    import tempfile
-    import zipfile
-
-    target = Path(tempfile.mkdtemp(prefix="casewatch-pkg-")) / "casewatch.zip"
-    with zipfile.ZipFile(target, "w") as zf:
-        for path in (ROOT / "casewatch").rglob("*.py"):
-            zf.write(path, path.relative_to(ROOT))
-    return target
+    yield local_session(cores="*", shuffle_partitions=8)
 
 
 @pytest.fixture(scope="session")
@@ -43,8 +23,3 @@ def tables_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return str(data_root() / "odd")
-
-
-@pytest.fixture()
-def scratch(tmp_path):
-    return str(tmp_path)
