@@ -4,19 +4,28 @@ A batch touches a few years. Only those year partitions are read, merged
 with the batch's valid reports by the same latest-per-grain rule that builds
 the table, and written back with dynamic partition overwrite; other years
 stay untouched. Because "latest report per grain" gives the same answer
-however often a report is seen, applying a batch again, or again after a
-failure part-way, leaves the same table. Rejected reports are stored per
-batch, so a rerun replaces its own quarantine rows instead of adding more.
+however often a report is seen, applying a batch again leaves the same table.
+Rejected reports are stored per batch, so a rerun replaces its own
+quarantine rows instead of adding more.
+
+Surviving a stop part-way: the merged partitions are first written as a
+staging table in the cluster's shared checkpoint folder, then copied over the
+fact table, then the batch is marked committed. Replacing a partition deletes
+the old folder before moving the new one in, so a stop in that step can
+leave a year missing; a rerun of a batch that staged but did not commit
+therefore copies from its staging table, which already holds the complete
+merged years, instead of merging again into the damaged table.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from casewatch.operators.conform import (GRAIN, latest_per_grain, quarantine_case_reports,
-                                         valid_reports)
+from casewatch.operators.conform import GRAIN, latest_per_grain, quarantine_case_reports, valid_reports
 from casewatch.plans.ingest import read_facts, write_facts
 from casewatch.session import shared_dir
 
@@ -29,25 +38,37 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def _merge_folder(spark: SparkSession, facts_path: str) -> str:
+    """A folder in the shared checkpoint location that stays the same across restarts."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    key = hashlib.sha1(facts_path.encode("utf-8")).hexdigest()[:16]
+    return f"{base.rstrip('/')}/casewatch-merge-{key}"
+
+
 def merge_reports(spark: SparkSession, batch: DataFrame, facts_path: str, quarantine_path: str,
                   batch_id: int) -> None:
     """Merge one batch of raw reports into the fact table and record its rejected reports."""
-    shared_dir(spark)
+    folder = _merge_folder(spark, facts_path)
+    staging = f"{folder}/staged/batch_id={int(batch_id)}"
+    committed = f"{folder}/committed/batch_id={int(batch_id)}"
     incoming = valid_reports(batch)
-    if _table_exists(spark, facts_path):
-        touched = incoming.select(F.year("month").alias("year")).distinct()
-        stored = read_facts(spark, facts_path).join(touched, "year", "left_semi").select(
-            *GRAIN, "received_at", "report_id", "cases", "is_anomaly")
-        merged = latest_per_grain(stored.unionByName(incoming.select(
-            *GRAIN, "received_at", "report_id", "cases", "is_anomaly")))
-        # the merged partitions are computed from the table being replaced: cut the lineage first
-        merged = merged.checkpoint(eager=True)
-        write_facts(merged, facts_path, mode="dynamic")
-    else:
+    if not _table_exists(spark, facts_path):
         write_facts(latest_per_grain(incoming), facts_path)
+    else:
+        resume = _table_exists(spark, staging) and not _table_exists(spark, committed)
+        if not resume:
+            touched = incoming.select(F.year("month").alias("year")).distinct()
+            stored = read_facts(spark, facts_path).join(touched, "year", "left_semi").select(
+                *GRAIN, "received_at", "report_id", "cases", "is_anomaly")
+            merged = latest_per_grain(stored.unionByName(incoming.select(
+                *GRAIN, "received_at", "report_id", "cases", "is_anomaly")))
+            # the staged table also cuts the lineage to the partitions about to be replaced
+            merged.write.mode("overwrite").parquet(staging)
+        write_facts(read_facts(spark, staging), facts_path, mode="dynamic")
     rejected = quarantine_case_reports(batch).withColumn("batch_id", F.lit(int(batch_id)))
     (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(quarantine_path))
+    spark.createDataFrame([(int(batch_id),)], "batch_id bigint").write.mode("overwrite").parquet(committed)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
