@@ -165,8 +165,10 @@ def silhouette_score(tiers: DataFrame, feature: str = "total_cases") -> DataFram
     running counts and sums over each tier's sorted values, so the work is
     linear in districts times tiers; no pairs of districts are formed.
     """
+    shared_dir(tiers.sparkSession)
+    # one row per district, read five times below: compute it once
     points = tiers.select("district", F.col("risk_tier").alias("tier"),
-                          F.col(feature).cast("double").alias("x")).where(F.col("tier").isNotNull())
+                          F.col(feature).cast("double").alias("x")).where(F.col("tier").isNotNull()).checkpoint()
     stats = points.groupBy("tier").agg(F.count(F.lit(1)).alias("n_t"), F.sum("x").alias("s_t"))
     # the tiers present: a list of at most k names, reaching every point as one array
     all_tiers = stats.select(F.collect_list("tier")).scalar()

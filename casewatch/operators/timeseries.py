@@ -51,10 +51,10 @@ def _series_summary(series: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("month", "cases"))).alias("values"))
 
 
-def _expand(summary: DataFrame, keys: tuple[str, ...], zero) -> DataFrame:
+def _expand(summary: DataFrame, keys: tuple[str, ...], zero, carry: tuple[str, ...] = ()) -> DataFrame:
     months = F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
-    return summary.select(*keys, months, "values").select(
-        *keys, "month", F.coalesce(F.col("values")[F.col("month")], zero).alias("cases"))
+    return summary.select(*keys, *carry, months, "values").select(
+        *keys, *carry, "month", F.coalesce(F.col("values")[F.col("month")], zero).alias("cases"))
 
 
 def fill_gaps(series: DataFrame, keys: tuple[str, ...] = ("disease",), min_points: int = 0) -> DataFrame:
@@ -70,11 +70,6 @@ def fill_gaps(series: DataFrame, keys: tuple[str, ...] = ("disease",), min_point
     return _expand(summary, keys, zero)
 
 
-def _too_short(summary: DataFrame, keys: tuple[str, ...], min_points: int, extra: dict) -> DataFrame:
-    return summary.where(F.col("n_points") < min_points).select(
-        *keys, *[F.lit(None).cast(t).alias(c) for c, t in extra.items()], F.lit("too_short").alias("status"))
-
-
 def sarima_forecast(series: DataFrame, keys: tuple[str, ...] = ("disease",), horizon: int = 6,
                     alpha: float = 0.2, params: tuple[float, float, float, float] | None = None,
                     min_points: int = 18) -> DataFrame:
@@ -88,9 +83,9 @@ def sarima_forecast(series: DataFrame, keys: tuple[str, ...] = ("disease",), hor
     if not HORIZON_RANGE[0] <= horizon <= HORIZON_RANGE[1]:
         raise ValueError(f"horizon must lie in {HORIZON_RANGE}, got {horizon}")
     keys = tuple(keys)
-    summary = _series_summary(series, keys)
     zero = F.lit(0).cast(series.schema["cases"].dataType)
-    filled = _expand(summary.where(F.col("n_points") >= min_points), keys, zero)
+    # every series goes through one grouped pass; short ones report themselves
+    filled = _expand(_series_summary(series, keys), keys, zero, ("n_points",))
     fixed = None if params is None else np.asarray(params, dtype=float)
     schema = StructType(_key_fields(series, keys) + flat_schema(
         "step int, last_month date, forecast double, lower double, upper double, status string").fields)
@@ -101,8 +96,13 @@ def sarima_forecast(series: DataFrame, keys: tuple[str, ...] = ("disease",), hor
         pdf = pdf.sort_values("month")
         key_values = {k: pdf[k].iloc[0] for k in keys}
         y = pdf["cases"].to_numpy(dtype=float)
-        failed = pd.DataFrame([{**key_values, "step": None, "last_month": None, "forecast": None,
-                                "lower": None, "upper": None, "status": "failed"}])
+        def single(status: str) -> pd.DataFrame:
+            return pd.DataFrame([{**key_values, "step": None, "last_month": None, "forecast": None,
+                                  "lower": None, "upper": None, "status": status}])
+
+        if int(pdf["n_points"].iloc[0]) < min_points:
+            return single("too_short")
+        failed = single("failed")
         try:
             coef = fixed if fixed is not None else sarima.fit(y)
             mean, lower, upper = sarima.forecast(y, coef, horizon, alpha)
@@ -119,13 +119,11 @@ def sarima_forecast(series: DataFrame, keys: tuple[str, ...] = ("disease",), hor
         return out[[f.name for f in schema.fields]]
 
     fitted = spread_series(filled, keys).select(
-        *keys, "month", F.col("cases").cast("double").alias("cases")).groupBy(*keys).applyInPandas(run, schema)
-    result = fitted.select(
+        *keys, "n_points", "month", F.col("cases").cast("double").alias("cases")).groupBy(*keys).applyInPandas(
+        run, schema)
+    return fitted.select(
         *keys, "step", F.when(F.col("step").isNotNull(), F.add_months("last_month", F.col("step")))
         .alias("month"), "forecast", "lower", "upper", "status")
-    short = _too_short(summary, keys, min_points, {"step": "int", "month": "date", "forecast": "double",
-                                                    "lower": "double", "upper": "double"})
-    return result.unionByName(short)
 
 
 def forecast_all_series(facts: DataFrame, horizon: int = 6, alpha: float = 0.2) -> DataFrame:
