@@ -303,6 +303,58 @@ def reporting_delay_by_month(raw: DataFrame, late_after_days: int = 60) -> DataF
                       "median_delay_days", "max_delay_days")
 
 
+def month_over_month_by_district_disease(facts: DataFrame) -> DataFrame:
+    """Latest-versus-previous month change of every district-and-disease series, for local alerts."""
+    keys = ("district", "disease")
+    return month_over_month_by(monthly_series(facts, keys), keys)
+
+
+def seasonal_profile(facts: DataFrame) -> DataFrame:
+    """Per disease and calendar month: mean share of the year's cases, over complete years.
+
+    A year counts for a disease when it has facts in all twelve months and a
+    positive total. The profile is the seasonality the forecasts model.
+    """
+    series = monthly_series(facts).select("disease", F.year("month").alias("year"),
+                                          F.month("month").alias("calendar_month"), "cases")
+    year = Window.partitionBy("disease", "year")
+    shares = series.select(
+        "*", F.count(F.lit(1)).over(year).alias("n_months"), F.sum("cases").over(year).alias("year_total"))
+    complete = shares.where((F.col("n_months") == 12) & (F.col("year_total") > 0))
+    return complete.groupBy("disease", "calendar_month").agg(
+        F.avg(F.col("cases") / F.col("year_total")).alias("mean_share"),
+        F.count(F.lit(1)).alias("n_years"))
+
+
+def reporting_completeness(facts: DataFrame, lookback_months: int = 12) -> DataFrame:
+    """Per district and month: facilities reporting, and how many of the expected ones did.
+
+    A facility is expected in a month when it reported in that district in
+    any of the previous ``lookback_months`` months. Each report-presence row
+    is carried forward over the look-back, a fixed fan-out, so the work grows
+    linearly with the facts. A month in which a district's facilities fall
+    silent shows up with few expected facilities reporting, which tells a
+    real drop in cases from missing reports.
+    """
+    presence = facts.select("district", "facility", "month").distinct()
+    last_month = facts.select(F.max("month")).scalar()
+    ahead = F.sequence(F.add_months("month", 1), F.add_months("month", lookback_months),
+                       F.expr("INTERVAL 1 MONTH"))
+    expected = presence.select("district", "facility", F.explode(ahead).alias("month")).where(
+        F.col("month") <= last_month).distinct()
+    reported = presence.withColumn("reported", F.lit(True))
+    checked = expected.join(reported, ["district", "facility", "month"], "left").groupBy(
+        "district", "month").agg(F.count(F.lit(1)).alias("n_expected"),
+                                 F.count("reported").alias("n_expected_reported"))
+    reporting = presence.groupBy("district", "month").agg(F.count(F.lit(1)).alias("n_reporting"))
+    both = reporting.join(checked, ["district", "month"], "full_outer")
+    return both.select(
+        "district", "month", F.coalesce("n_reporting", F.lit(0)).alias("n_reporting"),
+        F.coalesce("n_expected", F.lit(0)).alias("n_expected"),
+        F.coalesce("n_expected_reported", F.lit(0)).alias("n_expected_reported"),
+        (F.col("n_expected_reported") / F.col("n_expected")).alias("completeness"))
+
+
 # DuckDB oracles: each states the operator's result over the clean facts.
 SELECTED_FACTS_SQL = facts_cte("SELECT * FROM facts")
 CASE_LISTING_SQL = facts_cte(
@@ -429,3 +481,40 @@ FROM d GROUP BY month"""
 
 
 REPORTING_DELAY_BY_MONTH_SQL = _reporting_delay_sql()
+
+MONTH_OVER_MONTH_BY_DISTRICT_DISEASE_SQL = facts_cte("""
+, s AS (SELECT district, disease, month, CAST(sum(cases) AS BIGINT) AS cases FROM facts
+        GROUP BY district, disease, month),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY district, disease ORDER BY month DESC) AS r FROM s),
+picked AS (
+  SELECT district, disease,
+         max(month) FILTER (WHERE r = 1) AS last_month, max(cases) FILTER (WHERE r = 1) AS last_cases,
+         max(month) FILTER (WHERE r = 2) AS prev_month, max(cases) FILTER (WHERE r = 2) AS prev_cases
+  FROM ranked GROUP BY district, disease)
+SELECT *, CASE WHEN prev_cases <> 0 THEN (last_cases - prev_cases) * 100.0 / prev_cases END AS change_pct,
+       CASE WHEN prev_cases <> 0 THEN (last_cases - prev_cases) * 100.0 / prev_cases <= 0 END AS favourable
+FROM picked""".replace("\n, s AS", ", s AS", 1))
+SEASONAL_PROFILE_SQL = facts_cte("""
+, s AS (SELECT disease, year(month) AS y, CAST(month(month) AS INTEGER) AS calendar_month,
+               sum(cases) AS cases FROM facts GROUP BY disease, month),
+t AS (SELECT *, count(*) OVER (PARTITION BY disease, y) AS n, sum(cases) OVER (PARTITION BY disease, y) AS total
+      FROM s)
+SELECT disease, calendar_month, avg(cases / total) AS mean_share, count(*) AS n_years
+FROM t WHERE n = 12 AND total > 0 GROUP BY disease, calendar_month""".replace("\n, s AS", ", s AS", 1))
+REPORTING_COMPLETENESS_SQL = facts_cte("""
+, presence AS (SELECT DISTINCT district, facility, month FROM facts),
+expected AS (
+  SELECT DISTINCT p.district, p.facility, CAST(p.month + to_months(CAST(k AS INTEGER)) AS DATE) AS month
+  FROM presence p, range(1, 13) AS r(k)
+  WHERE CAST(p.month + to_months(CAST(k AS INTEGER)) AS DATE) <= (SELECT max(month) FROM facts)),
+rep AS (SELECT district, month, count(*) AS n_reporting FROM presence GROUP BY district, month),
+chk AS (SELECT e.district, e.month, count(*) AS n_expected, count(p.facility) AS n_expected_reported
+        FROM expected e LEFT JOIN presence p
+          ON p.district = e.district AND p.facility = e.facility AND p.month = e.month
+        GROUP BY e.district, e.month)
+SELECT coalesce(r.district, c.district) AS district, coalesce(r.month, c.month) AS month,
+       coalesce(r.n_reporting, 0) AS n_reporting, coalesce(c.n_expected, 0) AS n_expected,
+       coalesce(c.n_expected_reported, 0) AS n_expected_reported,
+       c.n_expected_reported / c.n_expected AS completeness
+FROM rep r FULL JOIN chk c ON r.district = c.district AND r.month = c.month""".replace(
+    "\n, presence AS", ", presence AS", 1))

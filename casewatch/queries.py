@@ -312,3 +312,15 @@ def reporting_delay_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def anomaly_flag_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies.anomaly_flag_agreement(_facts(spark, tables_dir))
+
+
+def month_over_month_by_district_disease(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return explore.month_over_month_by_district_disease(_facts(spark, tables_dir))
+
+
+def seasonal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return explore.seasonal_profile(_facts(spark, tables_dir))
+
+
+def reporting_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return explore.reporting_completeness(_facts(spark, tables_dir))
