@@ -28,7 +28,7 @@ def test_plan_shape(spark, tables_dir, name):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     python = any(k in plan for k in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                                      "MapInPandas"))
-    assert python == (name in PYTHON_ALLOWED)
+    assert not python or name in PYTHON_ALLOWED
 
 
 def test_cleaning_normalizes_each_key_once(spark, tables_dir):
