@@ -33,7 +33,12 @@ def normalize_label(c: Column | str) -> Column:
     return F.nullif(F.lower(strip_ws(c)), F.lit(""))
 
 
-def duckdb_normalize(expr: str, case: str = "upper") -> str:
-    """The same normalization written for DuckDB, used by the SQL test oracles."""
+def duckdb_strip(expr: str) -> str:
+    """DuckDB form of ``strip_ws``, used by the SQL test oracles."""
     chars = WHITESPACE.replace("'", "''")
-    return f"nullif({case}(trim({expr}, '{chars}')), '')"
+    return f"trim({expr}, '{chars}')"
+
+
+def duckdb_normalize(expr: str, case: str = "upper") -> str:
+    """DuckDB form of ``normalize_key`` (or, with ``lower``, ``normalize_label``)."""
+    return f"nullif({case}({duckdb_strip(expr)}), '')"

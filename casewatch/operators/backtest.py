@@ -16,7 +16,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from casewatch.functions.schemas import flat_schema
 from casewatch.operators.timeseries import fill_gaps, spread_series

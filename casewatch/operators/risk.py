@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casewatch.functions.keys import duckdb_normalize, normalize_key, normalize_label
+from casewatch.functions.keys import duckdb_normalize, duckdb_strip, normalize_key, normalize_label
 from casewatch.session import shared_dir
 
 # Tier names, from the highest group mean down.
@@ -234,7 +234,7 @@ def intervention_priorities(current: DataFrame, facts: DataFrame, dominant: Data
 
 # DuckDB oracles.
 def _latest_risk_sql() -> str:
-    label = f"lower(trim(risk_label, '{_ws()}'))"
+    label = f"lower({duckdb_strip('risk_label')})"
     return f"""
 SELECT r.district, d.district_id, d.city, r.assessed_on, r.round_id, r.total_cases, r.monthly_mean,
        r.monthly_std, CASE WHEN {label} IN ('high', 'medium', 'low') THEN {label} END AS risk_tier
@@ -246,12 +246,6 @@ LEFT JOIN districts d ON upper(d.district) = r.district
 WHERE r.rn = 1 AND r.district IS NOT NULL"""
 
 
-def _ws() -> str:
-    from casewatch.functions.keys import WHITESPACE
-
-    return WHITESPACE.replace("'", "''")
-
-
 LATEST_RISK_ASSESSMENT_SQL = _latest_risk_sql()
 
 
@@ -272,7 +266,6 @@ TOP_DISTRICTS_SQL = risk_cte(
     "district, total_cases, risk_tier FROM current ORDER BY rank LIMIT 5")
 
 
-
 def _intervention_sql() -> str:
     from casewatch.operators.conform import CLEAN_FACTS_SQL
 

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.functions.keys import duckdb_normalize, normalize_key, strip_ws
-from casewatch.operators.conform import facts_cte
+from casewatch.functions.keys import duckdb_normalize, duckdb_strip, normalize_key, strip_ws
 
 # Model families of a scorecard, in the order that breaks RMSE ties.
 MODELS = ("LR", "RF", "XGB", "SARIMA")
@@ -183,7 +182,7 @@ def _latest_scorecard_sql() -> str:
     cols = ", ".join(SCORE_COLUMNS)
     return f"""
 SELECT disease, disease_code, run_id, run_at, {cols},
-       upper(trim(best_model, '{_ws()}')) AS best_model
+       upper({duckdb_strip('best_model')}) AS best_model
 FROM (SELECT {duckdb_normalize('disease')} AS disease, *  EXCLUDE (disease),
              row_number() OVER (PARTITION BY {duckdb_normalize('disease')}
                                 ORDER BY run_at DESC, run_id DESC, score_id DESC) AS rn
@@ -191,12 +190,6 @@ FROM (SELECT {duckdb_normalize('disease')} AS disease, *  EXCLUDE (disease),
 WHERE rn = 1 AND disease IS NOT NULL"""
 
 
-def _ws() -> str:
-    from casewatch.functions.keys import WHITESPACE
-
-    return WHITESPACE.replace("'", "''")
-
-
 LATEST_SCORECARD_SQL = _latest_scorecard_sql()
 
 
@@ -243,7 +236,7 @@ def _audit_sql() -> str:
     return f"""
 WITH rows AS (
   SELECT DISTINCT score_id, run_id, {duckdb_normalize('disease')} AS disease,
-         upper(trim(best_model, '{_ws()}')) AS recorded, {lowest} AS lowest
+         upper({duckdb_strip('best_model')}) AS recorded, {lowest} AS lowest
   FROM model_scores),
 flagged AS (
   SELECT *, CASE WHEN recorded IS NULL THEN 'missing'
