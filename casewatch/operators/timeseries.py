@@ -8,7 +8,6 @@ executors, and a failure in one series is reported in its own row.
 
 from __future__ import annotations
 
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -96,6 +95,7 @@ def sarima_forecast(series: DataFrame, keys: tuple[str, ...] = ("disease",), hor
         pdf = pdf.sort_values("month")
         key_values = {k: pdf[k].iloc[0] for k in keys}
         y = pdf["cases"].to_numpy(dtype=float)
+
         def single(status: str) -> pd.DataFrame:
             return pd.DataFrame([{**key_values, "step": None, "last_month": None, "forecast": None,
                                   "lower": None, "upper": None, "status": status}])

@@ -152,3 +152,27 @@ def test_tier_counts_and_shares(spark):
 def test_squared_silhouette_form(spark):
     tiers = risk.district_risk_tiers(profile(spark, [10, 12, 50, 54, 100, 110]))
     assert risk.squared_silhouette(tiers) == pytest.approx(0.983844, abs=1e-6)
+
+
+def test_multi_feature_clusters_are_nearest_mean(spark):
+    import math
+
+    rng = random.Random(11)
+    rows = [(f"D{i}", rng.choice([100, 1000, 5000]) + rng.randint(0, 300), float(rng.randint(1, 90)),
+             None if i % 7 == 0 else float(rng.randint(1, 40))) for i in range(40)]
+    prof = spark.createDataFrame(rows, "district string, total_cases bigint, monthly_mean double, "
+                                       "monthly_std double")
+    features = ("total_cases", "monthly_mean", "monthly_std")
+    got = {r.district: r.cluster for r in risk.cluster_districts(prof, 3, features).collect()}
+    data = {d: [float(t), m, s if s is not None else 0.0] for d, t, m, s in rows}
+    cols = list(zip(*data.values()))
+    means = [sum(c) / len(c) for c in cols]
+    sds = [math.sqrt(sum((v - m) ** 2 for v in c) / (len(c) - 1)) for c, m in zip(cols, means)]
+    z = {d: [(v - m) / s for v, m, s in zip(vals, means, sds)] for d, vals in data.items()}
+    centers = {}
+    for d, c in got.items():
+        centers.setdefault(c, []).append(z[d])
+    centers = {c: [sum(x) / len(pts) for x in zip(*pts)] for c, pts in centers.items()}
+    for d, c in got.items():
+        own = math.dist(z[d], centers[c])
+        assert all(own <= math.dist(z[d], other) + 1e-9 for other in centers.values())
