@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.functions.schemas import flat_schema
+from casewatch.session import shared_dir
 from casewatch.operators.timeseries import fill_gaps, spread_series
 
 LEVEL_FEATURES = ("lag1", "lag2", "lag3", "lag12", "mean3")
@@ -55,7 +56,10 @@ def _pooled(features: DataFrame, estimator, model_name: str) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
 
     inputs = list(TIME_FEATURES) + [f"{c}_s" for c in LEVEL_FEATURES]
-    data = VectorAssembler(inputCols=inputs, outputCol="features").transform(_scaled(features))
+    shared_dir(features.sparkSession)
+    # MLlib passes over its input several times; the pooled table (one row per disease and
+    # month) is computed once here instead of once per pass
+    data = VectorAssembler(inputCols=inputs, outputCol="features").transform(_scaled(features)).checkpoint()
     model = estimator.setFeaturesCol("features").setLabelCol("label").fit(
         data.where(F.col("split") == "train"))
     scored = model.transform(data.where(F.col("split") == "test"))
