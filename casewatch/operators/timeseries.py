@@ -126,6 +126,57 @@ def sarima_forecast(series: DataFrame, keys: tuple[str, ...] = ("disease",), hor
         .alias("month"), "forecast", "lower", "upper", "status")
 
 
+def forecast_error_by_horizon(series: DataFrame, keys: tuple[str, ...] = ("disease",), origins: int = 6,
+                              horizon: int = 6, min_points: int = 18) -> DataFrame:
+    """Rolling-origin accuracy of the seasonal ARIMA forecasts, by steps ahead.
+
+    For each of the last ``origins`` months that still leave a full
+    ``horizon`` of known months after them, the model is fitted on the months
+    up to that origin and forecasts the next ``horizon`` months, which are
+    then compared with what was reported. Output per series and step: how
+    many forecasts were scored, their RMSE and MAE, and the share of actuals
+    inside the 80% interval. Origins whose training months are fewer than
+    ``min_points`` are skipped; a failed fit scores nothing.
+    """
+    keys = tuple(keys)
+    filled = fill_gaps(series, keys, min_points)
+    schema = StructType(_key_fields(series, keys) + flat_schema(
+        "step int, n bigint, rmse double, mae double, coverage double").fields)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        from casewatch.functions import sarima
+
+        pdf = pdf.sort_values("month")
+        y = pdf["cases"].to_numpy(dtype=float)
+        errors = {h: [] for h in range(1, horizon + 1)}
+        inside = {h: [] for h in range(1, horizon + 1)}
+        last_origin = len(y) - horizon
+        for origin in range(max(min_points, last_origin - origins + 1), last_origin + 1):
+            train = y[:origin]
+            try:
+                coef = sarima.fit(train)
+                mean, lower, upper = sarima.forecast(train, coef, horizon)
+            except (ValueError, FloatingPointError, np.linalg.LinAlgError):
+                continue
+            if not np.all(np.isfinite(mean)):
+                continue
+            for h in range(1, horizon + 1):
+                actual = y[origin + h - 1]
+                errors[h].append(actual - mean[h - 1])
+                inside[h].append(lower[h - 1] <= actual <= upper[h - 1])
+        rows = []
+        for h in range(1, horizon + 1):
+            e = np.asarray(errors[h])
+            if len(e):
+                rows.append({**{k: pdf[k].iloc[0] for k in keys}, "step": h, "n": len(e),
+                             "rmse": float(np.sqrt(np.mean(e * e))), "mae": float(np.mean(np.abs(e))),
+                             "coverage": float(np.mean(inside[h]))})
+        return pd.DataFrame(rows, columns=[f.name for f in schema.fields])
+
+    return spread_series(filled, keys).select(
+        *keys, "month", F.col("cases").cast("double").alias("cases")).groupBy(*keys).applyInPandas(run, schema)
+
+
 def forecast_all_series(facts: DataFrame, horizon: int = 6, alpha: float = 0.2) -> DataFrame:
     """Seasonal ARIMA forecasts of every district-and-disease monthly series in one job."""
     keys = ("district", "disease")

@@ -324,3 +324,7 @@ def seasonal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reporting_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.reporting_completeness(_facts(spark, tables_dir))
+
+
+def forecast_error_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.forecast_error_by_horizon(_disease_series(spark, tables_dir))

@@ -12,7 +12,7 @@ from casewatch.sources.tables import read_table
 
 WRITING = {"export_csv", "evaluate_forecast_models", "refresh_dashboard_tables"}
 # queries that fit a model per series or split the district list in grouped pandas functions
-PYTHON_ALLOWED = {"adf_test", "backtest_sarima", "sarima_forecast", "forecast_all_series",
+PYTHON_ALLOWED = {"adf_test", "backtest_sarima", "sarima_forecast", "forecast_all_series", "forecast_error_by_horizon",
                   "district_risk_tiers", "cluster_districts", "silhouette_score", "risk_tier_comparison"}
 NAMES = sorted(n for n, f in inspect.getmembers(q, inspect.isfunction)
                if not n.startswith("_") and f.__module__ == q.__name__ and n not in WRITING)

@@ -116,3 +116,14 @@ def test_timeline_of_a_fitted_forecast(spark):
     kinds = {(r.disease, r.kind) for r in rows}
     assert kinds == {("a", "history"), ("a", "forecast"), ("short", "history")}
     assert sum(r.kind == "forecast" for r in rows) == 6
+
+
+def test_error_by_horizon(spark):
+    rng = np.random.default_rng(9)
+    noisy = [v + rng.normal(0, 3) for v in trend_series(60)]
+    out = timeseries.forecast_error_by_horizon(series_df(spark, {"exact": trend_series(60), "noisy": noisy}))
+    rows = {(r.disease, r.step): r for r in out.collect()}
+    assert {s for d, s in rows if d == "exact"} == set(range(1, 7))
+    assert all(rows[("exact", h)].rmse == pytest.approx(0.0, abs=1e-6) for h in range(1, 7))
+    assert all(rows[("exact", h)].n == 6 for h in range(1, 7))
+    assert all(r.mae <= r.rmse + 1e-12 and 0.0 <= r.coverage <= 1.0 for r in rows.values())
