@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.functions.keys import duckdb_normalize, duckdb_strip, normalize_key, normalize_label
-from casewatch.session import shared_dir
+from casewatch.session import shared_dir, ship_package
 
 # Tier names, from the highest group mean down.
 TIERS = ("high", "medium", "low")
@@ -72,6 +72,7 @@ def district_risk_tiers(profile: DataFrame, k: int = 3) -> DataFrame:
     k-means solved exactly). Groups are named by descending mean; fewer
     distinct totals than k give fewer groups, named from high down.
     """
+    ship_package(profile.sparkSession)
     totals = profile.select("district", F.col("total_cases").cast("bigint").alias("total_cases"))
 
     def split(pdf: pd.DataFrame) -> pd.DataFrame:

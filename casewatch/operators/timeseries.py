@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from casewatch.functions.schemas import flat_schema
+from casewatch.session import ship_package
 
 HORIZON_RANGE = (3, 12)
 
@@ -33,6 +34,7 @@ def spread_series(filled: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     core even out series of different lengths.
     """
     spark = filled.sparkSession
+    ship_package(spark)
     count = 2 * max(spark.sparkContext.defaultParallelism, 1)
     if str(count) == spark.conf.get("spark.sql.shuffle.partitions"):
         count += 1

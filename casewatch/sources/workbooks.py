@@ -18,6 +18,7 @@ from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, L
                                StructType, TimestampType)
 
 from casewatch.functions.schemas import flat_schema
+from casewatch.session import ship_package
 
 # Day zero of spreadsheet date serial numbers (the 1900 date system as used since 1 March 1900).
 SERIAL_EPOCH = "1899-12-30"
@@ -101,6 +102,7 @@ def read_workbooks(spark: SparkSession, folder: str, schema: StructType,
     numeric cells (dates as serial days); booleans are boolean cells; an
     absent cell is null. Text is kept exactly, white space included.
     """
+    ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     parts = files.select("path", "content").mapInPandas(
         _first_sheet_parts, "path string, sheet string, shared string")
