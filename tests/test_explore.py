@@ -100,3 +100,20 @@ def test_conform_rules(spark):
     # copies of a report change nothing, and row order is irrelevant
     doubled = raw.unionByName(raw).orderBy("received_at", ascending=False)
     assert sorted(map(tuple, conform.conform_cases(doubled).collect())) == sorted(map(tuple, facts.collect()))
+
+
+def test_executive_summary_of_empty_sources(spark, facts):
+    from casewatch.operators import reports, scorecard
+
+    empty_facts = facts.where("false")
+    risk_cols = "district string, total_cases bigint, risk_tier string"
+    score_cols = ", ".join(f"{c} double" for c in scorecard.SCORE_COLUMNS)
+    empty_risk = spark.createDataFrame([], risk_cols)
+    empty_scores = spark.createDataFrame([], f"disease string, disease_code string, {score_cols}, best_model string")
+    row = reports.executive_summary(empty_facts, empty_risk, empty_scores).first()
+    assert (row.n_districts, row.n_diseases, row.total_cases, row.best_model_wins, row.n_scored_diseases) == (
+        0, 0, 0, 0, 0)
+    assert row.top_district is None and row.dominant_disease is None and row.first_year is None
+    full = reports.executive_summary(facts, empty_risk, empty_scores).first()
+    assert (full.n_districts, full.n_diseases, full.total_cases) == (3, 3, 180)
+    assert (full.dominant_disease, full.dominant_disease_cases) == ("RESP", 143)
