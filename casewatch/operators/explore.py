@@ -112,15 +112,19 @@ def month_over_month_by_disease(series: DataFrame) -> DataFrame:
 
 
 def dimension_values(facts: DataFrame) -> DataFrame:
-    """The filter choices: districts and diseases ascending, years descending, numbered from 1."""
-    names = [
-        facts.select(F.lit(dim).alias("dimension"), F.col(dim).alias("value"),
-                     F.lit(None).cast("int").alias("year_key")).distinct()
-        for dim in ("district", "disease")
-    ]
-    years = facts.select(F.lit("year").alias("dimension"), F.col("year").cast("string").alias("value"),
-                         F.col("year").alias("year_key")).distinct()
-    values = names[0].unionByName(names[1]).unionByName(years).where(F.col("value").isNotNull())
+    """The filter choices: districts and diseases ascending, years descending, numbered from 1.
+
+    Each fact row offers its three values at once (one explode), so the
+    facts are read once; the distinct values are few.
+    """
+    offers = F.array(
+        F.struct(F.lit("district").alias("dimension"), F.col("district").alias("value"),
+                 F.lit(None).cast("int").alias("year_key")),
+        F.struct(F.lit("disease").alias("dimension"), F.col("disease").alias("value"),
+                 F.lit(None).cast("int").alias("year_key")),
+        F.struct(F.lit("year").alias("dimension"), F.col("year").cast("string").alias("value"),
+                 F.col("year").alias("year_key")))
+    values = facts.select(F.inline(offers)).where(F.col("value").isNotNull()).distinct()
     order = Window.partitionBy("dimension").orderBy(F.desc("year_key"), "value")
     return values.select("dimension", "value", F.row_number().over(order).alias("position"))
 
@@ -258,26 +262,36 @@ def approx_case_quantiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def executive_summary_by_year(facts: DataFrame) -> DataFrame:
-    """Per year: totals, distinct coverage, top district and dominant disease (ties by name)."""
-    coverage = facts.groupBy("year").agg(
-        F.sum("cases").alias("total_cases"),
+    """Per year: totals, distinct coverage, top district and dominant disease (ties by name).
+
+    One grouping-sets aggregation yields the per-year totals and the
+    per-year sums of every district and disease; a per-year aggregate then
+    picks the leaders. The facts are read once.
+    """
+    sets = facts.groupingSets([["year"], ["year", "district"], ["year", "disease"]], "year", "district", "disease")
+    rolled = sets.agg(
+        F.grouping("district").alias("no_district"), F.grouping("disease").alias("no_disease"),
+        F.sum("cases").alias("cases"),
         F.count_distinct("district").alias("n_districts"),
         F.count_distinct("disease").alias("n_diseases"),
-        F.count_distinct("facility").alias("n_facilities"),
-    )
-
-    def leader(dim: str) -> DataFrame:
-        sums = facts.groupBy("year", dim).agg(F.sum("cases").alias("cases"))
-        order = Window.partitionBy("year").orderBy(F.desc("cases"), dim)
-        return sums.withColumn("r", F.row_number().over(order)).where("r = 1").drop("r")
-
-    top = leader("district").withColumnsRenamed(
-        {"district": "top_district", "cases": "top_district_cases"})
-    dominant = leader("disease").withColumnsRenamed(
-        {"disease": "dominant_disease", "cases": "dominant_disease_cases"})
-    return coverage.join(top, "year").join(dominant, "year").select(
+        F.count_distinct("facility").alias("n_facilities"))
+    year_row = (F.col("no_district") == 1) & (F.col("no_disease") == 1)
+    district_row = (F.col("no_district") == 0)
+    disease_row = (F.col("no_disease") == 0)
+    top = F.min_by(F.struct("district", "cases"),
+                   F.when(district_row, F.struct((-F.col("cases")).alias("c"), "district")))
+    dominant = F.min_by(F.struct("disease", "cases"),
+                        F.when(disease_row, F.struct((-F.col("cases")).alias("c"), "disease")))
+    per_year = rolled.groupBy("year").agg(
+        F.max(F.when(year_row, F.col("cases"))).alias("total_cases"),
+        F.max(F.when(year_row, F.col("n_districts"))).alias("n_districts"),
+        F.max(F.when(year_row, F.col("n_diseases"))).alias("n_diseases"),
+        F.max(F.when(year_row, F.col("n_facilities"))).alias("n_facilities"),
+        top.alias("top"), dominant.alias("dom"))
+    return per_year.select(
         "year", "total_cases", "n_districts", "n_diseases", "n_facilities",
-        "top_district", "top_district_cases", "dominant_disease", "dominant_disease_cases")
+        F.col("top.district").alias("top_district"), F.col("top.cases").alias("top_district_cases"),
+        F.col("dom.disease").alias("dominant_disease"), F.col("dom.cases").alias("dominant_disease_cases"))
 
 
 def reporting_delay_by_month(raw: DataFrame, late_after_days: int = 60) -> DataFrame:
@@ -330,29 +344,31 @@ def reporting_completeness(facts: DataFrame, lookback_months: int = 12) -> DataF
     """Per district and month: facilities reporting, and how many of the expected ones did.
 
     A facility is expected in a month when it reported in that district in
-    any of the previous ``lookback_months`` months. Each report-presence row
-    is carried forward over the look-back, a fixed fan-out, so the work grows
-    linearly with the facts. A month in which a district's facilities fall
-    silent shows up with few expected facilities reporting, which tells a
-    real drop in cases from missing reports.
+    any of the previous ``lookback_months`` months. Each facility-month with
+    a report emits itself as reported and the following months as expected
+    (a fixed fan-out), so one pass over the facts does the work, growing
+    linearly with them. Months after the last reported month are left out.
+    A month in which a district's facilities fall silent shows up with few
+    expected facilities reporting, which tells a real drop in cases from
+    missing reports.
     """
-    presence = facts.select("district", "facility", "month").distinct()
-    last_month = facts.select(F.max("month")).scalar()
-    ahead = F.sequence(F.add_months("month", 1), F.add_months("month", lookback_months),
-                       F.expr("INTERVAL 1 MONTH"))
-    expected = presence.select("district", "facility", F.explode(ahead).alias("month")).where(
-        F.col("month") <= last_month).distinct()
-    reported = presence.withColumn("reported", F.lit(True))
-    checked = expected.join(reported, ["district", "facility", "month"], "left").groupBy(
-        "district", "month").agg(F.count(F.lit(1)).alias("n_expected"),
-                                 F.count("reported").alias("n_expected_reported"))
-    reporting = presence.groupBy("district", "month").agg(F.count(F.lit(1)).alias("n_reporting"))
-    both = reporting.join(checked, ["district", "month"], "full_outer")
-    return both.select(
-        "district", "month", F.coalesce("n_reporting", F.lit(0)).alias("n_reporting"),
-        F.coalesce("n_expected", F.lit(0)).alias("n_expected"),
-        F.coalesce("n_expected_reported", F.lit(0)).alias("n_expected_reported"),
-        (F.col("n_expected_reported") / F.col("n_expected")).alias("completeness"))
+    presence = facts.select("district", "facility", "month")
+    offsets = F.sequence(F.lit(0), F.lit(lookback_months))
+    marks = presence.select("district", "facility", F.explode(offsets).alias("k"), "month").select(
+        "district", "facility", F.add_months("month", F.col("k")).alias("month"),
+        (F.col("k") == 0).alias("reported"), (F.col("k") > 0).alias("expected"))
+    per_facility = marks.groupBy("district", "facility", "month").agg(
+        F.max("reported").alias("reported"), F.max("expected").alias("expected"))
+    per_month = per_facility.groupBy("district", "month").agg(
+        F.count_if("reported").alias("n_reporting"),
+        F.count_if("expected").alias("n_expected"),
+        F.count_if(F.col("reported") & F.col("expected")).alias("n_expected_reported"))
+    # one row per district and month: the window runs over that short table
+    last_reported = F.max(F.when(F.col("n_reporting") > 0, F.col("month"))).over(Window.partitionBy())
+    return per_month.withColumn("last", last_reported).where(F.col("month") <= F.col("last")).select(
+        "district", "month", "n_reporting", "n_expected", "n_expected_reported",
+        F.try_divide(F.col("n_expected_reported").cast("double"), F.col("n_expected").cast("double"))
+        .alias("completeness"))
 
 
 # DuckDB oracles: each states the operator's result over the clean facts.

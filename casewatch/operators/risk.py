@@ -215,20 +215,24 @@ def risk_tier_comparison(current: DataFrame, computed: DataFrame) -> DataFrame:
                        "computed_total", agrees.alias("agrees"))
 
 
-def intervention_priorities(current: DataFrame, facts: DataFrame, dominant: DataFrame) -> DataFrame:
-    """Every high-risk district paired with each dominant disease, with the pair's cases.
+def intervention_priorities(current: DataFrame, facts: DataFrame, k: int = 2) -> DataFrame:
+    """Every high-risk district paired with each of the k dominant diseases, with the pair's cases.
 
-    ``dominant`` is the short ranked list of ``dominant_diseases`` (k rows);
-    it reaches each district row as one array, so no join of two tables
-    without a key is needed.
+    Sums per district and disease are computed once; the city-wide ranking
+    of diseases is derived from those sums and reaches each district row as
+    one short array (k entries), so no join of two tables without a key is
+    needed and the facts are read once.
     """
+    sums = facts.groupBy("district", "disease").agg(F.sum("cases").alias("cases"))
+    ranking = sums.groupBy("disease").agg(F.sum("cases").alias("total_cases"))
+    order = Window.orderBy(F.desc("total_cases"), "disease")
+    dominant = ranking.orderBy(F.desc("total_cases"), "disease").limit(k).select(
+        F.row_number().over(order).alias("rank"), "disease")
     diseases = dominant.select(F.sort_array(F.collect_list(F.struct("rank", "disease"))).alias("d"))
     high = current.where(F.col("risk_tier") == "high").select(
         "district", F.explode(diseases.scalar()).alias("d"))
     pairs = high.select("district", F.col("d.disease").alias("disease"),
                         F.col("d.rank").alias("disease_rank"))
-    sums = facts.join(pairs.select("district").distinct(), "district", "left_semi") \
-        .groupBy("district", "disease").agg(F.sum("cases").alias("cases"))
     return pairs.join(sums, ["district", "disease"], "left").select(
         "district", "disease", "disease_rank", F.coalesce("cases", F.lit(0)).cast("bigint").alias("cases"))
 

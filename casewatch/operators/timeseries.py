@@ -218,6 +218,22 @@ def adf_test(series: DataFrame, keys: tuple[str, ...] = ("disease",), min_points
         *keys, "month", F.col("cases").cast("double").alias("cases")).groupBy(*keys).applyInPandas(run, schema)
 
 
+def _with_year_ends(filled: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Each gap-filled row with its series' last month T and the values at T and T-12."""
+    w = Window.partitionBy(*keys)
+    last = F.max("month").over(w)
+    marked = filled.select(*keys, "month", "cases", last.alias("last_month"))
+    y_last = F.max(F.when(F.col("month") == F.col("last_month"), F.col("cases"))).over(w)
+    y_year_before = F.max(F.when(F.col("month") == F.add_months("last_month", -12), F.col("cases"))).over(w)
+    return marked.select("*", y_last.alias("y_t"), y_year_before.alias("y_t12"))
+
+
+def _naive_step(base: DataFrame):
+    step = F.months_between(F.add_months("month", 12), "last_month").cast("int")
+    value = (F.col("cases") + F.col("y_t") - F.col("y_t12")).cast("double")
+    return step, value
+
+
 def seasonal_naive_forecast(filled: DataFrame, keys: tuple[str, ...] = ("disease",),
                             horizon: int = 6) -> DataFrame:
     """The seasonal ARIMA model with all coefficients zero, computed inside the JVM.
@@ -228,14 +244,8 @@ def seasonal_naive_forecast(filled: DataFrame, keys: tuple[str, ...] = ("disease
     """
     if not 1 <= horizon <= 12:
         raise ValueError("the zero-coefficient forecast covers steps 1..12")
-    w = Window.partitionBy(*keys)
-    last = F.max("month").over(w)
-    marked = filled.select(*keys, "month", "cases", last.alias("last_month"))
-    y_last = F.max(F.when(F.col("month") == F.col("last_month"), F.col("cases"))).over(w)
-    y_year_before = F.max(F.when(F.col("month") == F.add_months("last_month", -12), F.col("cases"))).over(w)
-    base = marked.select("*", y_last.alias("y_t"), y_year_before.alias("y_t12"))
-    step = F.months_between(F.add_months("month", 12), "last_month").cast("int")
-    value = (F.col("cases") + F.col("y_t") - F.col("y_t12")).cast("double")
+    base = _with_year_ends(filled, keys)
+    step, value = _naive_step(base)
     return base.select(*keys, F.add_months("month", 12).alias("month"), step.alias("step"),
                        value.alias("forecast")).where(
         (F.col("step") >= 1) & (F.col("step") <= horizon) & F.col("forecast").isNotNull()).select(
@@ -258,12 +268,26 @@ def timeline(history: DataFrame, forecast: DataFrame, keys: tuple[str, ...] = ("
 
 
 def forecast_timeline(series: DataFrame, horizon: int = 6, min_points: int = 18) -> DataFrame:
-    """History and six-month zero-coefficient forecast of every eligible disease series on one axis."""
-    keys = ("disease",)
-    filled = fill_gaps(series, keys, min_points)
-    return timeline(filled, seasonal_naive_forecast(filled, keys, horizon), keys)
-
+    """History and six-month zero-coefficient forecast of every eligible disease series on one axis.
 
+    Each gap-filled month yields its history row and, when it lies in the
+    last year, the forecast row one year on, in one pass over the series.
+    """
+    if not 1 <= horizon <= 12:
+        raise ValueError("the zero-coefficient forecast covers steps 1..12")
+    keys = ("disease",)
+    base = _with_year_ends(fill_gaps(series, keys, min_points), keys)
+    step, value = _naive_step(base)
+    history = F.struct(F.col("month").alias("month"), F.lit("history").alias("kind"),
+                       F.lit(None).cast("int").alias("step"), F.col("cases").cast("bigint").alias("cases"),
+                       F.lit(None).cast("double").alias("forecast"))
+    ahead = F.struct(F.add_months("month", 12).alias("month"), F.lit("forecast").alias("kind"),
+                     step.alias("step"), F.lit(None).cast("bigint").alias("cases"), value.alias("forecast"))
+    keep = (step >= 1) & (step <= horizon) & value.isNotNull()
+    rows = F.when(keep, F.array(history, ahead)).otherwise(F.array(history))
+    return base.select(*keys, F.inline(rows)).select(
+        "disease", "month", "kind", "step", "cases", "forecast",
+        F.col("forecast").alias("lower"), F.col("forecast").alias("upper"))
 
 
 def _filled_series_sql() -> str:

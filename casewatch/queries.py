@@ -224,9 +224,7 @@ def risk_tier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def intervention_priorities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts = _facts(spark, tables_dir)
-    return risk.intervention_priorities(_current_risk(spark, tables_dir), facts,
-                                        explore.dominant_diseases(facts, 2))
+    return risk.intervention_priorities(_current_risk(spark, tables_dir), _facts(spark, tables_dir), 2)
 
 
 # Briefing ------------------------------------------------------------------------------
