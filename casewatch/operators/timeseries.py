@@ -18,6 +18,8 @@ from casewatch.functions.schemas import flat_schema
 from casewatch.session import ship_package
 
 HORIZON_RANGE = (3, 12)
+# Upper bound on the partitions of the per-series fitting stage (a few series per task).
+SERIES_PARTITION_CAP = 2000
 
 
 def _key_fields(series: DataFrame, keys: tuple[str, ...]) -> list[StructField]:
@@ -31,11 +33,16 @@ def spread_series(filled: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     execution must not merge it into a few partitions. An explicit
     repartition to a count other than the shuffle-partition setting stays in
     the plan as a user repartition, which is never coalesced; two tasks per
-    core even out series of different lengths.
+    core even out series of different lengths. The number of series is set
+    by districts and diseases, not by data volume, so the count is capped
+    (``casewatch.series.partitions`` overrides it) rather than left to grow
+    with a large cluster's core count.
     """
     spark = filled.sparkSession
     ship_package(spark)
-    count = 2 * max(spark.sparkContext.defaultParallelism, 1)
+    configured = spark.conf.get("casewatch.series.partitions", None)
+    count = int(configured) if configured else min(2 * max(spark.sparkContext.defaultParallelism, 1),
+                                                   SERIES_PARTITION_CAP)
     if str(count) == spark.conf.get("spark.sql.shuffle.partitions"):
         count += 1
     return filled.repartition(count, *keys)
