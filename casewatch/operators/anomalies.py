@@ -53,6 +53,27 @@ def anomaly_flag_agreement(facts: DataFrame, k: float = 1.5) -> DataFrame:
                       (F.col("n_agree") / F.col("n_facts")).alias("agreement"))
 
 
+def facility_outliers(facts: DataFrame, k: float = 3.0, accuracy: int = 10000) -> DataFrame:
+    """Facts whose count sits far above the other facilities of the same district, disease and month.
+
+    The fence is Q3 + k(Q3 - Q1) of that group's facility counts, a common
+    sign of a reporting error (a misplaced digit, a cumulative count). A
+    group's facilities grow with the data and one district holds many of
+    them, so the quartiles come from ``percentile_approx`` sketches merged
+    map-side (rank error at most 1/``accuracy`` of the group) instead of a
+    window that would place a whole group in one task; the small per-group
+    table then joins back on the group key.
+    """
+    group = ("district", "disease", "month")
+    q = F.percentile_approx("cases", [0.25, 0.75], accuracy)
+    fences = facts.groupBy(*group).agg(q.alias("q"), F.count(F.lit(1)).alias("n_facilities")).select(
+        *group, "n_facilities", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
+    upper = F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))
+    return facts.join(fences, list(group)).where(F.col("cases") > upper).select(
+        "district", "disease", "facility", "month", "cases", "n_facilities", "q1", "q3",
+        upper.cast("double").alias("upper_fence"))
+
+
 # DuckDB oracle: DuckDB's quantile_cont interpolates at p(n - 1) as well.
 FLAG_ANOMALIES_SQL = facts_cte("""
 , q AS (

@@ -326,3 +326,7 @@ def reporting_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_error_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.forecast_error_by_horizon(_disease_series(spark, tables_dir))
+
+
+def facility_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalies.facility_outliers(_facts(spark, tables_dir))

@@ -98,3 +98,29 @@ def test_last_test_month_changes_no_prediction(spark):
         return sorted((r.disease, r.model, r.month, round(r.predicted, 6)) for f in frames for r in f.collect())
 
     assert predictions(series(0)) == predictions(series(5000))
+
+
+def test_facility_outliers_match_their_fences(spark, odd_dir):
+    from casewatch.operators import anomalies
+
+    facts = q.conform_cases(spark, odd_dir)
+    listed = anomalies.facility_outliers(facts)
+    rows = listed.collect()
+    assert all(r.cases > r.upper_fence and r.q3 >= r.q1 for r in rows)
+    # complete: every fact above its group's fence is listed
+    fences = listed.select("district", "disease", "month", "upper_fence").distinct()
+    all_above = facts.join(fences, ["district", "disease", "month"]).where("cases > upper_fence").count()
+    assert all_above == len(rows)
+
+
+def test_facility_outliers_on_a_built_group(spark):
+    import datetime as dt
+
+    from casewatch.operators import anomalies
+
+    # made-up counts: nine clinics near 10 and one reporting 500
+    month = dt.date(2024, 1, 1)
+    rows = [("D", "X", f"C{i}", month, c) for i, c in enumerate([9, 10, 11, 10, 12, 9, 10, 11, 10, 500])]
+    facts = spark.createDataFrame(rows, "district string, disease string, facility string, month date, cases bigint")
+    got = anomalies.facility_outliers(facts).collect()
+    assert [(r.facility, r.cases) for r in got] == [("C9", 500)]
