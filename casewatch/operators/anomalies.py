@@ -15,7 +15,8 @@ from casewatch.operators.conform import SERIES_KEYS, facts_cte
 
 
 def _with_fences(facts: DataFrame, k: float, keys: tuple[str, ...], extra: tuple[str, ...] = ()) -> DataFrame:
-    w = Window.partitionBy(*keys)
+    # a 64-bit hash of the series leads the window key: the same partitions, a cheaper sort
+    w = Window.partitionBy(F.xxhash64(*keys), *keys)
     quartiles = F.percentile(F.col("cases").cast("double"), F.array(F.lit(0.25), F.lit(0.75))).over(w)
     df = facts.select(*keys, "month", "cases", *extra, quartiles.alias("q"))
     iqr = F.col("q")[1] - F.col("q")[0]
