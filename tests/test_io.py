@@ -75,3 +75,15 @@ def test_gzip_is_read_natively(spark, tmp_path):
         gz.write(b"report_id,cases\n1,2\n")
     (tmp_path / "c.csv.gz").write_bytes(buf.getvalue())
     assert csv.read_cases(spark, str(tmp_path / "c.csv.gz")).first().cases == 2
+
+
+def test_dominant_workbooks(spark, tmp_path):
+    # a made-up top-disease workbook with a shared and an inline disease name
+    _workbook(tmp_path / "top.xlsx", [
+        (1, ['<c r="A1" t="s"><v>0</v></c>', '<c r="B1" t="s"><v>1</v></c>', '<c r="C1" t="s"><v>2</v></c>']),
+        (2, ['<c r="A2"><v>1</v></c>', '<c r="B2" t="s"><v>3</v></c>', '<c r="C2"><v>243719</v></c>']),
+        (3, ['<c r="A3"><v>2</v></c>', '<c r="B3" t="inlineStr"><is><r><t>Digestive </t></r><r><t>system</t></r></is></c>',
+             '<c r="C3"><v>1.5E5</v></c>']),
+    ], ["rank", "disease", "total_cases", "Respiratory"])
+    rows = sorted(tuple(r) for r in workbooks.read_dominant_workbooks(spark, str(tmp_path)).collect())
+    assert rows == [(1, "Respiratory", 243719), (2, "Digestive system", 150000)]
