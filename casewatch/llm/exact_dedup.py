@@ -3,13 +3,13 @@
 Texts count as equal when they are identical once white space is removed. The
 rows are dealt into ranges of their content by sampled splitters, each range is
 sorted so that equal contents lie side by side, and neighbours are compared in
-full. The splitters also divide by row, so a content that a third of all rows
+full. The splitters also divide by id, so a content that a third of all rows
 share spreads over many tasks, each of which hands on a single row for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewatch.llm.common import documents
@@ -19,35 +19,39 @@ SPACE = r"[\x20\x09-\x0D]+"
 SPLITTER_CHARS = 64
 
 
+def _content(text: Column) -> Column:
+    return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE, "")
+
+
 def content_groups(docs: DataFrame) -> DataFrame:
     """One row per document: the row that stays of its group, the group's size and hash.
 
     ``docs`` has ``doc_id`` and ``text``; a null text counts as empty. Of equal
     texts the one with the most characters stays, then the smallest id (null
-    last), then the first row, so one row stays even among repeated rows.
-    ``row`` numbers the rows of ``docs`` as ``monotonically_increasing_id`` does.
+    last). Repeated rows count in ``group_size`` and are marked alike.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
     dealt = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"),
-        F.length(text).alias("n_chars"), F.regexp_replace(text, SPACE, "").alias("content"),
-    ).repartitionByRange(F.substring("content", 1, SPLITTER_CHARS), "row")
-    first = F.struct((-F.col("n_chars")).alias("order"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    groups = (dealt.groupBy("content").agg(F.min(first).alias("stays"), F.count("*").alias("group_size"))
+        F.col("doc_id").cast("long").alias("doc_id"), F.length(F.coalesce("text", F.lit(""))).alias("n_chars"),
+        _content(F.col("text")).alias("content"),
+    ).repartitionByRange(F.substring("content", 1, SPLITTER_CHARS), "doc_id")
+    order = F.struct((-F.col("n_chars")).alias("less"), F.col("doc_id").isNull().alias("unnamed"), "doc_id")
+    groups = (dealt.groupBy("content").agg(F.min(order).alias("stays"), F.count("*").alias("group_size"))
               .select(F.sha2("content", 256).alias("text_sha256"), "stays", "group_size"))
-    rows = dealt.select("doc_id", "row", F.sha2("content", 256).alias("text_sha256"))
+    rows = dealt.select("doc_id", order.alias("own"), F.sha2("content", 256).alias("text_sha256"))
     return rows.join(groups, "text_sha256").select(
-        "doc_id", F.col("stays.doc_id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("stays.row")).alias("kept"), "text_sha256", "row")
+        "doc_id", F.col("stays.doc_id").alias("keep_id"), "group_size", F.col("own").eqNullSafe(F.col("stays")).alias("kept"), "text_sha256")
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    stay = content_groups(docs).where("kept").select(F.col("row").alias("_stays"))
-    return (docs.withColumn("_row", F.monotonically_increasing_id())
-            .join(stay, F.col("_row") == F.col("_stays"), "left_semi").drop("_row"))
+    """The rows of ``docs`` that stay, with all their columns; one of several repeated rows stays."""
+    stay = (content_groups(docs).where("kept")
+            .select(F.col("doc_id").alias("_stays"), F.col("text_sha256").alias("_content")).distinct())
+    named = docs.withColumn("_hash", F.sha2(_content(F.col("text")), 256))
+    same = (F.col("_hash") == F.col("_content")) & F.col("doc_id").eqNullSafe(F.col("_stays"))
+    place = F.row_number().over(Window.partitionBy("_hash", "doc_id").orderBy(F.desc(F.length("text")), "text"))
+    return named.join(stay, same, "left_semi").withColumn("_place", place).where("_place = 1").drop("_hash", "_place")
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of equal texts among all documents, one row per document."""
-    return content_groups(documents(spark, tables_dir)).drop("row")
+    return content_groups(documents(spark, tables_dir))

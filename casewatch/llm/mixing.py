@@ -28,7 +28,7 @@ def word_count(text: Column) -> Column:
 
 def quality_weight(text: Column, size: Column) -> Column:
     """1 for ordinary prose; 0.5 for texts under 50 words or with a mean word length outside 3 to 10."""
-    mean = F.length(text) / size
+    mean = F.try_divide(F.length(text), size)
     return F.when((size >= 50) & mean.between(4, 11), F.lit(1.0)).otherwise(F.lit(0.5))
 
 

@@ -53,7 +53,6 @@ CONTEXT = {
 #: Words before numbers that are not personal data.
 OTHER_NUMBERS = re.compile(r"isbn|invoice|order|version|serial|part no|page|vol\.", re.I)
 CONTEXT_CHARS = 30
-LABELERS = 4
 
 
 def luhn(digits: str) -> bool:
@@ -101,7 +100,7 @@ def loose_spans(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str,
     return spans
 
 
-def votes(text: str, kind: str, start: int, end: int) -> str:
+def votes(text: str, kind: str, start: int, end: int, strict: bool) -> str:
     """One character per labeler: ``+`` for personal data, ``-`` against, ``0`` for no opinion."""
     span, before = text[start:end], text[max(0, start - CONTEXT_CHARS):start]
     digits = _digits(span, 0, len(span))
@@ -116,7 +115,7 @@ def votes(text: str, kind: str, start: int, end: int) -> str:
         shape, checked = bool(re.search(r"[ ().-]", span)), 9 <= len(digits) <= 13
         listed = digits.startswith(CALLING_CODES) if span[0] == "+" else None
     context = False if OTHER_NUMBERS.search(before) else True if CONTEXT[kind].search(before) else None
-    return "".join("0" if v is None else "+" if v else "-" for v in (shape, listed, checked, context))
+    return "".join("0" if v is None else "+" if v else "-" for v in (strict, shape, listed, checked, context))
 
 
 def estimate_reliabilities(patterns: list[str], counts: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -163,7 +162,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
                 text = text.as_py() or ""
                 strict = strict_spans(text)
                 spans = [(s, True) for s in strict] + [(s, False) for s in loose_spans(text, strict)]
-                found.append([{"kind": KINDS.index(s[0]), "start": s[1], "end": s[2], "strict": sure, "votes": votes(text, *s)}
+                found.append([{"kind": KINDS.index(s[0]), "start": s[1], "end": s[2], "strict": sure, "votes": votes(text, *s, sure)}
                               for s, sure in spans])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, kind)], ["doc_id", "spans"])
 

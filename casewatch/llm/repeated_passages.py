@@ -60,14 +60,14 @@ def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataF
 
     Every word goes that is part of a run of ``passage_words`` words (over 21) whose
     words also start anywhere else; all copies go. Kept words are joined by
-    one space. A null or empty text has no words. Documents are told apart by row,
-    so null or repeated ids do no harm.
+    one space. A null or empty text has no words. Documents are told apart by id and
+    text together, so null or repeated ids do no harm.
     """
     anchor_words = passage_words - PERIOD + 1
     ship_package(docs.sparkSession)
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Dealt once; Spark reuses this shuffle for all three passes over the texts.
-    texts = docs.select(F.monotonically_increasing_id().alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), "text").repartition(n, "doc")
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), "text").repartition(n, "doc")
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

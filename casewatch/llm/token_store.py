@@ -34,7 +34,7 @@ def entry_hashes(keys: np.ndarray, repeats: np.ndarray) -> np.ndarray:
 
 
 def _cell(hashes: np.ndarray, level: int, cells: int) -> np.ndarray:
-    return mix(hashes + np.uint64(level + 1) * np.uint64(0xA0761D6478BD642F)) % np.uint64(cells)
+    return mix(hashes + np.uint64((level + 1) * 0xA0761D6478BD642F % 2**64)) % np.uint64(cells)
 
 
 def build_index(hashes: np.ndarray) -> dict[str, np.ndarray]:
