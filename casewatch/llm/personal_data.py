@@ -31,8 +31,9 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
-#: Candidates beyond the strict patterns: phone numbers without a plus sign, cards of 13 to 15 digits.
-LOOSE_PHONE = re.compile(r"(?<![0-9+.\w])(?:\([0-9]{2,4}\)[ ]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9.\w])")
+#: Candidates beyond the strict patterns: phone numbers without a plus sign or run together with
+#: other numbers, and cards of 13 to 15 digits.
+LOOSE_PHONE = re.compile(r"(?<![0-9+.\w])(?:\+[0-9]{1,3}[ ])?(?:\([0-9]{2,4}\)[ ]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9.\w])")
 LOOSE_CARD = re.compile(r"(?<![0-9+.\w-])[0-9]{4}(?:[ -]?[0-9]){9,11}(?![0-9.\w-])")
 
 #: Country calling codes of one and two digits.
@@ -100,7 +101,7 @@ def loose_spans(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str,
     return spans
 
 
-def votes(text: str, kind: str, start: int, end: int, strict: bool) -> str:
+def votes(text: str, kind: str, start: int, end: int) -> str:
     """One character per labeler: ``+`` for personal data, ``-`` against, ``0`` for no opinion."""
     span, before = text[start:end], text[max(0, start - CONTEXT_CHARS):start]
     digits = _digits(span, 0, len(span))
@@ -115,17 +116,19 @@ def votes(text: str, kind: str, start: int, end: int, strict: bool) -> str:
         shape, checked = bool(re.search(r"[ ().-]", span)), 9 <= len(digits) <= 13
         listed = digits.startswith(CALLING_CODES) if span[0] == "+" else None
     context = False if OTHER_NUMBERS.search(before) else True if CONTEXT[kind].search(before) else None
-    return "".join("0" if v is None else "+" if v else "-" for v in (strict, shape, listed, checked, context))
+    return "".join("0" if v is None else "+" if v else "-" for v in (shape, listed, checked, context))
 
 
-def estimate_reliabilities(patterns: list[str], counts: np.ndarray, rounds: int = 100) -> np.ndarray:
+def estimate_reliabilities(patterns: list[str], counts: np.ndarray, strict: np.ndarray | None = None, rounds: int = 100) -> np.ndarray:
     """How likely each vote pattern means personal data, by expectation-maximisation.
 
-    Each labeler has a rate of ``+`` and ``-`` among true and among false spans. The
-    start takes the majority's word; one imagined span per rate keeps all above 0.
+    Each labeler has a rate of ``+`` and ``-`` among true and among false spans. Patterns
+    marked in ``strict`` come from strict spans and count as true throughout; the others start
+    from the labelers' majority. One imagined span per rate keeps all above 0.
     """
+    sure = np.zeros(len(patterns), bool) if strict is None else strict
     cast = np.array([[("-0+".index(v)) for v in p] for p in patterns])
-    belief = 0.5 + 0.45 * np.tanh((cast - 1).sum(axis=1))
+    belief = np.where(sure, 1.0, 0.5 + 0.45 * np.tanh((cast - 1).sum(axis=1) - (1.5 if strict is not None else 0)))
     for _ in range(rounds):
         logs = []
         for side in (belief, 1 - belief):
@@ -135,7 +138,7 @@ def estimate_reliabilities(patterns: list[str], counts: np.ndarray, rounds: int
                 rates = np.bincount(cast[:, labeler], weight, minlength=3) + 1
                 log += np.log(rates / rates.sum())[cast[:, labeler]]
             logs.append(log)
-        belief = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -50, 50)))
+        belief = np.where(sure, 1.0, 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -50, 50))))
     return belief
 
 
@@ -162,7 +165,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
                 text = text.as_py() or ""
                 strict = strict_spans(text)
                 spans = [(s, True) for s in strict] + [(s, False) for s in loose_spans(text, strict)]
-                found.append([{"kind": KINDS.index(s[0]), "start": s[1], "end": s[2], "strict": sure, "votes": votes(text, *s, sure)}
+                found.append([{"kind": KINDS.index(s[0]), "start": s[1], "end": s[2], "strict": sure, "votes": votes(text, *s)}
                               for s, sure in spans])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, kind)], ["doc_id", "spans"])
 
@@ -177,14 +180,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     end exclusive, and ``strict``. A null text counts as empty and has none.
     """
     found = stored(find_candidates(docs), "spans")
-    patterns = (found.select(F.explode("spans").alias("s")).groupBy("s.kind", "s.votes").count()
-                .orderBy("kind", "votes").collect())
+    patterns = (found.select(F.explode("spans").alias("s")).groupBy("s.kind", "s.votes", "s.strict").count()
+                .orderBy("kind", "votes", "strict").collect())
     accepted = []
     for kind in range(len(KINDS)):
         own = [r for r in patterns if r["kind"] == kind]
         if own:
             names, counts = [r["votes"] for r in own], np.array([r["count"] for r in own], float)
-            sure = train_classifier(names, counts, estimate_reliabilities(names, counts))
+            sure = train_classifier(names, counts, estimate_reliabilities(names, counts, np.array([r["strict"] for r in own])))
             accepted += [f"{kind}{name}" for name, p in zip(names, sure) if p >= 0.5]
     known = F.array(*map(F.lit, accepted)) if accepted else F.array(F.lit(""))
     stays = lambda s: s["strict"] | F.array_contains(known, F.concat(s["kind"].cast("string"), s["votes"]))
