@@ -26,10 +26,10 @@ COVER = np.array([0, 1, 4, 14, 16])
 PASSAGE_WORDS = 35
 DOCS_AT_ONCE = 2000
 
-PLACES = "key long, doc long, place int, known boolean"
+PLACES = "key long, doc long, place long, known boolean"
 
 
-def _places(hashes: list[np.ndarray], docs: list[int], places: list[np.ndarray]) -> pa.RecordBatch:
+def _places(batch: pa.RecordBatch, hashes: list[np.ndarray], places: list[np.ndarray]) -> pa.RecordBatch:
     """One row per place that another task must compare.
 
     Repeats within the batch are known here, so only one of them keeps the key that
@@ -37,8 +37,10 @@ def _places(hashes: list[np.ndarray], docs: list[int], places: list[np.ndarray])
     per batch. The others get a key of their own.
     """
     keys = np.concatenate(hashes) if hashes else np.empty(0, np.uint64)
-    owners = np.repeat(np.array(docs, np.int64), [len(h) for h in hashes])
-    where = np.concatenate(places).astype(np.int32) if places else np.empty(0, np.int32)
+    counts = [len(h) for h in hashes]
+    owners = np.repeat(batch["doc"].to_numpy(), counts)
+    # The upper half of a place tells documents with one id apart.
+    where = (np.concatenate(places) if places else np.empty(0, np.int64)) + (np.repeat(batch["twin"].to_numpy(), counts).astype(np.int64) << 32)
     _, first, group, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
     known = count[group] > 1
     spare = known.copy()
@@ -48,8 +50,14 @@ def _places(hashes: list[np.ndarray], docs: list[int], places: list[np.ndarray])
                                       ["key", "doc", "place", "known"])
 
 
+def _own(places: pa.ListScalar, twin: pa.Scalar) -> np.ndarray:
+    """The places of one document among those of all documents with its id."""
+    places = places.values.to_numpy() if places.is_valid else np.empty(0, np.int64)
+    return places[places >> 32 == twin.as_py()] & 0xFFFFFFFF
+
+
 def _repeated(places: DataFrame) -> DataFrame:
-    """Each document's places whose key occurs elsewhere too."""
+    """The places whose key occurs elsewhere too, by document id."""
     more = F.count("*").over(Window.partitionBy("key")) > 1
     return (places.withColumn("more", more).where("known or more")
             .groupBy("doc").agg(F.collect_list("place").alias("places")))
@@ -60,14 +68,16 @@ def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataF
 
     Every word goes that is part of a run of ``passage_words`` words (over 21) whose
     words also start anywhere else; all copies go. Kept words are joined by
-    one space. A null or empty text has no words. Documents are told apart by id and
-    text together, so null or repeated ids do no harm.
+    one space. A null or empty text has no words. Rows with a null or repeated id
+    are documents of their own.
     """
     anchor_words = passage_words - PERIOD + 1
     ship_package(docs.sparkSession)
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Dealt once; Spark reuses this shuffle for all three passes over the texts.
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), "text").repartition(n, "doc")
+    doc_id = F.col("doc_id").cast("long")
+    texts = (docs.select(F.coalesce(doc_id, F.xxhash64("text")).alias("doc"), doc_id.alias("doc_id"), "text").repartition(n, "doc")
+             .withColumn("twin", F.row_number().over(Window.partitionBy("doc").orderBy("text", "doc_id"))))
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,29 +93,29 @@ def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataF
                 at = (np.arange(0, len(runs) + PERIOD, PERIOD)[:, None] + COVER).ravel()
                 places.append(at[at < len(runs)])
                 hashes.append(runs[places[-1]])
-            yield _places(hashes, batch["doc"].to_pylist(), places)
+            yield _places(batch, hashes, places)
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             hashes, places = [], []
-            for octets, anchored in zip(text_bytes(batch["text"]), batch["places"]):
+            for octets, anchored, twin in zip(text_bytes(batch["text"]), batch["places"], batch["twin"]):
                 runs = run_hashes(word_hashes(octets), passage_words)
-                starts = (anchored.values.to_numpy()[:, None] - np.arange(PERIOD)).ravel()
+                starts = (_own(anchored, twin)[:, None] - np.arange(PERIOD)).ravel()
                 near = np.zeros(len(runs), bool)
                 near[starts[(starts >= 0) & (starts < len(runs))]] = True
                 places.append(np.flatnonzero(near))
                 hashes.append(runs[places[-1]])
-            yield _places(hashes, batch["doc"].to_pylist(), places)
+            yield _places(batch, hashes, places)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
-            for octets, starts in zip(text_bytes(batch["text"]), batch["places"]):
+            for octets, places, twin in zip(text_bytes(batch["text"]), batch["places"], batch["twin"]):
                 begins = word_starts(octets)
                 steps = np.zeros(len(begins) + 1, np.int64)
-                if starts.is_valid:
-                    np.add.at(steps, starts.values.to_numpy(), 1)
-                    np.add.at(steps, starts.values.to_numpy() + passage_words, -1)
+                starts = _own(places, twin)
+                np.add.at(steps, starts, 1)
+                np.add.at(steps, starts + passage_words, -1)
                 keep = np.cumsum(steps)[:-1] == 0
                 whole = octets.tobytes()
                 if keep.all():
@@ -118,7 +128,7 @@ def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataF
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                                               pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    anchored = _repeated(texts.select("doc", "text", "doc_id").mapInArrow(anchors, PLACES))
+    anchored = _repeated(texts.mapInArrow(anchors, PLACES))
     repeated = _repeated(texts.join(anchored, "doc").mapInArrow(passages, PLACES))
     return texts.join(repeated, "doc", "left").mapInArrow(strip, "doc_id long, n_words long, n_removed long, kept string")
 
