@@ -18,7 +18,7 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 WORDS = re.compile(f"[^{_SPACE}]+")
 #: For tokenizers that keep white space and join one blank to the next word.
 WORDS_WITH_BLANKS = re.compile(f"[ \\n]?[^{_SPACE}]+|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]+")
-#: Distinct words a worker remembers before it starts afresh (about 60 MB).
+#: Distinct words in each half of a worker's memory (about 80 MB).
 REMEMBERED = 400_000
 LONGEST_REMEMBERED = 200
 
@@ -36,19 +36,31 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.pieces = pieces
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text, followed by the end id 0; a null text counts as empty."""
-        divided = [self.pieces.findall(text or "") for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*divided) - self.known.keys())
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of ``words``, taking over those that the older half still has."""
+        again = words & self.earlier.keys()
+        self.known.update((word, self.earlier[word]) for word in again)
+        new = list(words - again)
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        encoded = [b"".join(map(self.known.__getitem__, words)) + b"\0\0\0\0" for words in divided]
-        for word in new:
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text, followed by the end id 0; a null text counts as empty."""
+        if self.pieces is WORDS:
+            # These tokenizers lower-case every text; doing it first leaves fewer distinct words.
+            texts = [text and text.lower() for text in texts]
+        divided = [self.pieces.findall(text or "") for text in texts]
+        words = set().union(*divided)
+        if len(self.known) > REMEMBERED:
+            # The memory has two halves; when the newer one is full, the older one goes.
+            self.known, self.earlier = {}, self.known
+        self.learn(words - self.known.keys())
+        encoded = [b"".join(map(self.known.__getitem__, found)) + b"\0\0\0\0" for found in divided]
+        for word in words:
             if len(word) > LONGEST_REMEMBERED:
                 del self.known[word]
         return encoded
