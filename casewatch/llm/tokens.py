@@ -38,11 +38,10 @@ class Encoder:
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
 
-    def learn(self, words: set[str]) -> None:
+    def learn(self, words: list[str]) -> None:
         """Remember the ids of ``words``, taking over those that the older half still has."""
-        again = words & self.earlier.keys()
-        self.known.update((word, self.earlier[word]) for word in again)
-        new = list(words - again)
+        self.known.update((word, self.earlier[word]) for word in words if word in self.earlier)
+        new = [word for word in words if word not in self.earlier]
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
@@ -58,7 +57,7 @@ class Encoder:
         if len(self.known) > REMEMBERED:
             # The memory has two halves; when the newer one is full, the older one goes.
             self.known, self.earlier = {}, self.known
-        self.learn(words - self.known.keys())
+        self.learn([word for word in words if word not in self.known])
         encoded = [b"".join(map(self.known.__getitem__, found)) + b"\0\0\0\0" for found in divided]
         for word in words:
             if len(word) > LONGEST_REMEMBERED:
