@@ -18,8 +18,10 @@ import numpy as np
 SEASON = 12
 # Differencing (1 - B)(1 - B^12) uses up this many points.
 LOST_TO_DIFFERENCING = SEASON + 1
-# Fewer differenced points than this leave the seasonal terms unidentified; they stay 0.
-MIN_POINTS_FOR_SEASONAL_TERMS = 2 * SEASON + 2
+# Weight of the pull of all four coefficients towards 0, in months' worth of the differenced
+# series' variance. The same for every series: a short one, which says little about its seasonal
+# terms, stays close to 0, and a long one follows its data.
+PULL_TO_ZERO = 4.0
 
 
 def difference(y: np.ndarray) -> np.ndarray:
@@ -48,24 +50,28 @@ def residuals(w: np.ndarray, params: np.ndarray) -> np.ndarray:
 
 
 def fit(y: np.ndarray, max_iter: int = 100) -> np.ndarray:
-    """Coefficients (phi, theta, Phi, Theta) minimizing the conditional sum of squares."""
+    """Coefficients (phi, theta, Phi, Theta) minimizing the conditional sum of squares plus the pull to 0."""
     w = difference(np.asarray(y, dtype=float))
     if len(w) == 0:
         raise ValueError("series too short to difference")
-    free = [0, 1, 2, 3] if len(w) >= MIN_POINTS_FOR_SEASONAL_TERMS else [0, 1]
+    pull = math.sqrt(PULL_TO_ZERO * float(w @ w) / len(w))
+
+    def errors(coefficients: np.ndarray) -> np.ndarray:
+        return np.concatenate([residuals(w, coefficients), pull * coefficients])
+
     params = np.zeros(4)
-    e = residuals(w, params)
+    e = errors(params)
     sse = float(e @ e)
     if not math.isfinite(sse):
         raise ValueError("non-finite values in series")
     lam = 1e-3
     for _ in range(max_iter):
-        jac = np.empty((len(w), len(free)))
-        for k, i in enumerate(free):
+        jac = np.empty((len(e), len(params)))
+        for i in range(len(params)):
             step = 1e-6 * max(1.0, abs(params[i]))
             shifted = params.copy()
             shifted[i] += step
-            jac[:, k] = (residuals(w, shifted) - e) / step
+            jac[:, i] = (errors(shifted) - e) / step
         grad = jac.T @ e
         normal = jac.T @ jac
         if not np.all(np.isfinite(normal)) or float(np.abs(grad).max(initial=0.0)) == 0.0:
@@ -78,9 +84,8 @@ def fit(y: np.ndarray, max_iter: int = 100) -> np.ndarray:
             except np.linalg.LinAlgError:
                 lam *= 10
                 continue
-            trial = params.copy()
-            trial[free] += delta
-            e_trial = residuals(w, trial)
+            trial = params + delta
+            e_trial = errors(trial)
             sse_trial = float(e_trial @ e_trial)
             if math.isfinite(sse_trial) and sse_trial < sse:
                 gain = (sse - sse_trial) / max(sse, 1e-300)

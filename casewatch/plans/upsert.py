@@ -8,26 +8,22 @@ however often a report is seen, applying a batch again leaves the same table.
 Rejected reports are stored per batch, so a rerun replaces its own
 quarantine rows instead of adding more.
 
-Surviving a stop part-way: the merged partitions are first written as a
-staging table in the cluster's shared checkpoint folder, then copied over the
-fact table, then the batch is marked committed. Replacing a partition deletes
-the old folder before moving the new one in, so a stop in that step can
-leave a year missing; a rerun of a batch that staged but did not commit
-therefore copies from its staging table, which already holds the complete
-merged years, instead of merging again into the damaged table.
+Surviving a stop part-way: the merged partitions are first written in full to a
+staging table beside the fact table, then the batch is marked staged, and only
+then are partitions of the fact table replaced. Replacing one deletes the old
+folder before moving the new one in, so a stop in that step can leave a year
+missing; a rerun that finds the batch marked staged copies from the staging
+table again. In any other state the fact table is whole, and the rerun merges anew.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from casewatch.operators.conform import GRAIN, latest_per_grain, quarantine_case_reports, valid_reports
 from casewatch.plans.ingest import read_facts, write_facts
-from casewatch.session import shared_dir
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -38,37 +34,46 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def _merge_folder(spark: SparkSession, facts_path: str) -> str:
-    """A folder in the shared checkpoint location that stays the same across restarts."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
-    key = hashlib.sha1(facts_path.encode("utf-8")).hexdigest()[:16]
-    return f"{base.rstrip('/')}/casewatch-merge-{key}"
+def _merge_folder(facts_path: str) -> str:
+    """Where merges keep staged partitions and their progress: beside the fact table."""
+    return f"{facts_path.rstrip('/')}-merge"
+
+
+def _mark(spark: SparkSession, path: str, state: str) -> None:
+    spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def _is_staged(spark: SparkSession, path: str) -> bool:
+    """Whether the batch stopped after staging; a mark that was never finished counts as none."""
+    return _table_exists(spark, path) and [r.state for r in spark.read.parquet(path).collect()] == ["staged"]
+
+
+def stage_merge(spark: SparkSession, incoming: DataFrame, facts_path: str, staging: str) -> None:
+    """Write the touched years, merged with the batch's valid reports, to the staging table."""
+    columns = [*GRAIN, "received_at", "report_id", "cases", "is_anomaly"]
+    # A few years at most; as literals they keep the scan to those partitions.
+    years = [r.year for r in incoming.select(F.year("month").alias("year")).distinct().collect()]
+    stored = read_facts(spark, facts_path).where(F.col("year").isin(years))
+    latest_per_grain(stored.select(*columns).unionByName(incoming.select(*columns))).write.mode("overwrite").parquet(staging)
 
 
 def merge_reports(spark: SparkSession, batch: DataFrame, facts_path: str, quarantine_path: str,
                   batch_id: int) -> None:
     """Merge one batch of raw reports into the fact table and record its rejected reports."""
-    folder = _merge_folder(spark, facts_path)
-    staging = f"{folder}/staged/batch_id={int(batch_id)}"
-    committed = f"{folder}/committed/batch_id={int(batch_id)}"
+    folder = _merge_folder(facts_path)
+    staging, mark = f"{folder}/staged/batch_id={int(batch_id)}", f"{folder}/progress/batch_id={int(batch_id)}"
     incoming = valid_reports(batch)
     if not _table_exists(spark, facts_path):
         write_facts(latest_per_grain(incoming), facts_path)
     else:
-        resume = _table_exists(spark, staging) and not _table_exists(spark, committed)
-        if not resume:
-            touched = incoming.select(F.year("month").alias("year")).distinct()
-            stored = read_facts(spark, facts_path).join(touched, "year", "left_semi").select(
-                *GRAIN, "received_at", "report_id", "cases", "is_anomaly")
-            merged = latest_per_grain(stored.unionByName(incoming.select(
-                *GRAIN, "received_at", "report_id", "cases", "is_anomaly")))
-            # the staged table also cuts the lineage to the partitions about to be replaced
-            merged.write.mode("overwrite").parquet(staging)
+        if not _is_staged(spark, mark):
+            stage_merge(spark, incoming, facts_path, staging)
+            _mark(spark, mark, "staged")
         write_facts(read_facts(spark, staging), facts_path, mode="dynamic")
     rejected = quarantine_case_reports(batch).withColumn("batch_id", F.lit(int(batch_id)))
     (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(quarantine_path))
-    spark.createDataFrame([(int(batch_id),)], "batch_id bigint").write.mode("overwrite").parquet(committed)
+    _mark(spark, mark, "merged")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

@@ -71,14 +71,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs cut long lineage and keep intermediate output there, never in a
-    machine-local folder. When the setting is absent (a bare local session),
-    a folder under the local temporary directory is set once for the session.
+    machine-local folder. When the setting is absent in a local session, a folder
+    under the local temporary directory is set once; on a cluster that is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         import tempfile
 
         configured = tempfile.mkdtemp(prefix="casewatch-checkpoints-")

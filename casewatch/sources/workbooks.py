@@ -31,6 +31,20 @@ STATIONARITY_WORKBOOK_SCHEMA = flat_schema(
     "p_value double, is_stationary boolean, diff_order int")
 
 
+def _plain_references(xml: str) -> str:
+    """Numeric character references as the characters themselves; markup characters stay escaped."""
+    import re
+
+    named = {"<": "&lt;", ">": "&gt;", "&": "&amp;", '"': "&quot;", "'": "&apos;"}
+
+    def character(match):
+        code = match[1]
+        char = chr(int(code[1:], 16) if code[0] == "x" else int(code))
+        return named.get(char, char)
+
+    return re.sub(r"&#(x[0-9A-Fa-f]+|[0-9]+);", character, xml)
+
+
 def _first_sheet_parts(batches):
     """Unzip each workbook: the first sheet's XML and the shared-string XML, as text."""
     import io
@@ -57,7 +71,7 @@ def _first_sheet_parts(batches):
                 sheet = archive.read(sheet_name.lstrip("/")).decode("utf-8")
                 shared = archive.read("xl/sharedStrings.xml").decode("utf-8") \
                     if "xl/sharedStrings.xml" in names else ""
-            rows.append((path, sheet, shared))
+            rows.append((path, _plain_references(sheet), _plain_references(shared)))
         yield pd.DataFrame(rows, columns=["path", "sheet", "shared"])
 
 

@@ -63,8 +63,9 @@ def stream_case_reports(spark: SparkSession, source_dir: str, facts_path: str, q
 def refresh_monthly_trend(spark: SparkSession, batch: DataFrame, facts_path: str, trend_path: str) -> None:
     """Recompute per-disease monthly totals of the months a batch touched, from the fact table."""
     months = valid_reports(batch).select("month").distinct()
-    years = months.select(F.year("month").alias("year")).distinct()
-    facts = read_facts(spark, facts_path).join(years, "year", "left_semi").join(months, "month", "left_semi")
+    # A few years at most; as literals they keep the scan to those partitions.
+    years = [r.year for r in months.select(F.year("month").alias("year")).distinct().collect()]
+    facts = read_facts(spark, facts_path).where(F.col("year").isin(years)).join(months, "month", "left_semi")
     totals = facts.groupBy("disease", "month").agg(F.sum("cases").alias("cases"))
     (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(trend_path))

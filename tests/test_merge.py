@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from casewatch.operators import conform
@@ -37,16 +38,11 @@ def test_batches_replays_and_resume(spark, odd_dir, tmp_path):
     upsert.merge_reports(spark, b1, facts_path, quarantine_path, 1)
     upsert.merge_reports(spark, b2, facts_path, quarantine_path, 2)
     upsert.merge_reports(spark, b1, facts_path, quarantine_path, 1)  # replay of an older batch
-    # batch 3 stops after staging: its merged years are staged but never committed
-    folder = upsert._merge_folder(spark, facts_path)
-    stored = read_facts(spark, facts_path)
+    # batch 3 stops after staging
+    folder = upsert._merge_folder(facts_path)
     touched = conform.valid_reports(b3).select(F.year("month").alias("year")).distinct()
-    staged = conform.latest_per_grain(
-        stored.join(touched, "year", "left_semi").select(*conform.GRAIN, "received_at", "report_id", "cases",
-                                                         "is_anomaly")
-        .unionByName(conform.valid_reports(b3).select(*conform.GRAIN, "received_at", "report_id", "cases",
-                                                      "is_anomaly")))
-    staged.write.mode("overwrite").parquet(f"{folder}/staged/batch_id=3")
+    upsert.stage_merge(spark, conform.valid_reports(b3), facts_path, f"{folder}/staged/batch_id=3")
+    upsert._mark(spark, f"{folder}/progress/batch_id=3", "staged")
     # ... and the stop hit while partitions were being replaced: the touched years are gone
     survivors = read_facts(spark, facts_path).join(touched, "year", "left_anti").checkpoint(eager=True)
     write_facts(survivors, facts_path)
@@ -56,3 +52,34 @@ def test_batches_replays_and_resume(spark, odd_dir, tmp_path):
     later = raw.join(base.select("report_id"), "report_id", "left_anti")
     expected = conform.quarantine_case_reports(later).select("report_id")
     assert _sorted(rejected) == _sorted(expected)
+
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("applied_before", [False, True])
+@pytest.mark.parametrize("step", ["stage_merge", "_mark", "write_facts"])
+def test_a_stop_at_any_step_loses_nothing(spark, odd_dir, tmp_path, monkeypatch, applied_before, step):
+    """A first and a repeated run stop in each step, half done, and are started again."""
+    raw = read_table(spark, odd_dir, "case_counts")
+    base, late = _split(raw, [0.6])
+    facts_path, quarantine_path = str(tmp_path / "facts"), str(tmp_path / "quarantine")
+    write_facts(conform.conform_cases(base), facts_path)
+    if applied_before:
+        upsert.merge_reports(spark, late, facts_path, quarantine_path, 7)
+
+    def half_done(*args, **kwargs):
+        if step == "stage_merge":  # some staged files exist, but not all
+            read_facts(spark, facts_path).limit(5).write.mode("overwrite").parquet(args[3])
+        elif step == "write_facts":  # a year has been deleted and not yet replaced
+            rest = read_facts(spark, facts_path).where("year <> 2024").checkpoint(eager=True)
+            write_facts(rest, facts_path)
+        raise Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, step, half_done)
+        with pytest.raises(Stopped):
+            upsert.merge_reports(spark, late, facts_path, quarantine_path, 7)
+    upsert.merge_reports(spark, late, facts_path, quarantine_path, 7)
+    assert _sorted(read_facts(spark, facts_path)) == _sorted(conform.conform_cases(raw))

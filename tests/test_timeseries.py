@@ -127,3 +127,15 @@ def test_error_by_horizon(spark):
     assert all(rows[("exact", h)].rmse == pytest.approx(0.0, abs=1e-6) for h in range(1, 7))
     assert all(rows[("exact", h)].n == 6 for h in range(1, 7))
     assert all(r.mae <= r.rmse + 1e-12 and 0.0 <= r.coverage <= 1.0 for r in rows.values())
+
+
+def test_series_of_every_length_forecast_near_their_level():
+    """Generated series near 130 with a yearly wave; the shortest has 18 months."""
+    for months in (18, 26, 34, 38, 60):
+        errors = []
+        for seed in range(30):
+            noise = np.random.default_rng(1000 * months + seed).normal(0, 5, months + 6)
+            series = 130 + 10 * np.sin(2 * np.pi * np.arange(months + 6) / 12) + noise
+            mean, _, _ = sarima.forecast(series[:months], sarima.fit(series[:months]), 6)
+            errors.append(np.sqrt(np.mean((mean - series[months:]) ** 2)))
+        assert np.mean(errors) < 12 and max(errors) < 30
