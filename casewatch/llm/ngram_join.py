@@ -4,7 +4,7 @@
    and one document stands for all that share a set.
 2. Tokens are hashed into groups, more groups than two similar sets can have
    differing tokens. Similar sets so have at least one group with equal
-   contents; documents that share one meet in a block.
+   contents; documents that share one meet in a block. Small sets meet by tokens.
 3. Inside a block, the counts of tokens per group are points in an R-tree. Two
    sets share at most the sum of the smaller counts, and for a node of the tree
    the same sum over its greatest counts bounds all sets below it. Pairs that pass
@@ -16,6 +16,7 @@ first document within their part visit all other parts.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -31,7 +32,12 @@ from casewatch.session import ship_package
 #: Tokens that the sets of one part of a block hold together, at most about 30 MB.
 PART_TOKENS = 3_000_000
 COUNT_GROUPS = 64
+#: Sets up to this size meet by single tokens.
+SMALL_SET = 64
+#: Documents in which tokens of widely shared passages are looked for.
+SAMPLED_DOCS = 4000
 LEAF_SETS = 32
+LARGEST_SET = 1 << 40
 
 
 def shingle_set(octets: np.ndarray, words: int) -> np.ndarray:
@@ -40,6 +46,7 @@ def shingle_set(octets: np.ndarray, words: int) -> np.ndarray:
     return np.unique(run_hashes(hashes, min(words, len(hashes)))) if len(hashes) else hashes
 
 
+@functools.cache
 def size_classes(percent: int, largest: int) -> np.ndarray:
     """First sizes of classes so wide that sets of two classes apart are never similar."""
     starts = [1]
@@ -48,35 +55,87 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array(starts)
 
 
-def group_keys(tokens: np.ndarray, percent: int, classes: np.ndarray) -> np.ndarray:
-    """Hashed contents of a set's token groups, for its size class and the next.
+@functools.cache
+def group_count(window: int, percent: int) -> tuple[int, int]:
+    """Differing tokens of two similar sets that meet in a window, at most, and its number of groups.
 
-    Sets with a similarity of ``percent`` or more differ in at most (100 - percent) /
-    percent of the smaller size, so one group more than that leaves one unchanged.
+    There are more groups than differing tokens, by more than a set of the window
+    normally leaves empty; so one of the unchanged groups has tokens.
+    """
+    classes = size_classes(percent, LARGEST_SET)
+    differing = int((classes[window] - 1) * (100 - percent) // percent)
+    groups, smallest = differing + 1, int(classes[max(window - 2, 0)])
+    while True:
+        empty = groups * np.exp(-smallest / groups)
+        if groups - differing > empty + 3 * np.sqrt(empty):
+            return differing, groups
+        groups += 1
+        if groups > smallest:
+            return differing, groups
+
+
+def group_keys(tokens: np.ndarray, percent: int, classes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Keys under which a set meets all sets that are similar to ``percent`` or more.
+
+    It has keys for its size class and for the next. In classes of small sets, where groups
+    would often be empty, the keys are the tokens with the lowest hashes: similar sets
+    have one of them in common.
+
+    ``common`` holds tokens of passages that many documents share. They form one group
+    of their own and come last among the lowest, so such a passage alone does not make
+    documents meet. Any list is right, as long as all sets use the same.
     """
     if not len(tokens):
         return tokens
-    own, keys = int(np.searchsorted(classes, len(tokens), "right")), []
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens), dtype=np.uint64)])
+    shared = common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] == tokens if len(common) else np.zeros(len(tokens), bool)
+    size, rare, often = len(tokens), tokens[~shared], tokens[shared]
+    own, keys = int(np.searchsorted(classes, size, "right")), []
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(rare), dtype=np.uint64)])
     for window in (own, own + 1):
-        groups = int((classes[window] - 1) * (100 - percent) // percent) + 1
-        # The tokens are sorted, so equal ranges of the hash are groups that lie together.
-        edges = (np.arange(1, groups, dtype=np.uint64) * np.uint64((1 << 64) // groups)) if groups > 1 else np.empty(0, np.uint64)
-        bounds = np.concatenate([[0], np.searchsorted(tokens, edges), [len(tokens)]])
-        keys.append(mix(sums[bounds[1:]] - sums[bounds[:-1]] + mix(np.arange(groups, dtype=np.uint64) + np.uint64(window << 32))))
+        if classes[window] <= SMALL_SET:
+            lowest = np.concatenate([rare, often])[:size - -(-percent * size // 100) + 1]
+            keys.append(mix(lowest + mix(np.array([window], np.uint64))))
+            continue
+        differing, groups = group_count(window, percent)
+        # The rare tokens are sorted, so equal ranges of the hash are groups that lie together.
+        edges = np.arange(1, groups, dtype=np.uint64) * np.uint64((1 << 64) // groups)
+        bounds = np.concatenate([[0], np.searchsorted(rare, edges), [len(rare)]])
+        found = mix(sums[bounds[1:]] - sums[bounds[:-1]] + mix(np.arange(groups, dtype=np.uint64) + np.uint64(window << 32)))
+        filled = bounds[1:] > bounds[:-1]
+        # Empty groups and the common one count only if no other group might be unchanged.
+        if groups - differing > (~filled).sum():
+            keys.append(found[filled])
+        else:
+            keys.append(np.append(found, mix(mix(often).sum(dtype=np.uint64, keepdims=True) + np.uint64(window))))
     return np.concatenate(keys)
 
 
+def common_tokens(docs: DataFrame, words: int) -> np.ndarray:
+    """Sorted tokens that at least three different texts of a bounded sample share."""
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for octets in text_bytes(batch["text"]):
+                yield pa.RecordBatch.from_arrays([pa.array(shingle_set(octets, words).view(np.int64))], ["token"])
+
+    sample = (docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLED_DOCS)
+              .join(docs, "doc_id").dropDuplicates(["text"]))
+    found = sample.select("text").mapInArrow(tokens, "token long").groupBy("token").count().where("count > 2")
+    return np.sort(found.select("token").toArrow()["token"].to_numpy().view(np.uint64))
+
+
 def token_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: its set's size, a hash of the set, and the keys of its token groups."""
 
+    common = docs.sparkSession.sparkContext.broadcast(common_tokens(docs, words))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = size_classes(percent, 1 << 40)
+        classes = size_classes(percent, LARGEST_SET)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
                 sets = [shingle_set(octets, words) for octets in text_bytes(part["text"])]
-                keys = [group_keys(tokens, percent, classes).view(np.int64) for tokens in sets]
+                keys = [group_keys(tokens, percent, classes, common.value).view(np.int64) for tokens in sets]
                 yield pa.RecordBatch.from_arrays([
                     part["doc_id"], pa.array(map(len, sets), pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
