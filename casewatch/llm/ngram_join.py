@@ -2,9 +2,9 @@
 
 1. Every document becomes a set of hashed shingles. Equal sets are joined first,
    and one document stands for all that share a set.
-2. Tokens are hashed into groups, more groups than two similar sets can have
-   differing tokens. Similar sets so have at least one group with equal
-   contents; documents that share one meet in a block.
+2. Similar sets have one of their rarest tokens in common; documents that share
+   one meet in a block. Passages that many documents quote are not rare, so they
+   bring documents together only where little else is in them.
 3. Inside a block, the counts of tokens per group are points in an R-tree. Two
    sets share at most the sum of the smaller counts, and for a node of the tree
    the same sum over its greatest counts bounds all sets below it. Pairs that pass
@@ -21,10 +21,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm.common import documents, mix, run_hashes, stored, text_bytes, word_hashes
+from casewatch.llm.common import documents, run_hashes, stored, text_bytes, word_hashes
 from casewatch.llm.components import components
 from casewatch.session import ship_package
 
@@ -40,50 +40,65 @@ def shingle_set(octets: np.ndarray, words: int) -> np.ndarray:
     return np.unique(run_hashes(hashes, min(words, len(hashes)))) if len(hashes) else hashes
 
 
-def size_classes(percent: int, largest: int) -> np.ndarray:
-    """First sizes of classes so wide that sets of two classes apart are never similar."""
-    starts = [1]
-    while starts[-1] <= largest:
-        starts.append(max(starts[-1] + 1, 100 * (starts[-1] - 1) // percent + 1))
-    return np.array(starts)
+def counted_percent(percent: int) -> int:
+    """The share of tokens that are ordered by how many documents have them: twice what two sets must compare."""
+    return 2 * (100 - percent)
 
 
-def group_keys(tokens: np.ndarray, percent: int, classes: np.ndarray) -> np.ndarray:
-    """Hashed contents of a set's token groups, for its size class and the next.
+def meeting_tokens(tokens: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The tokens by which a set may meet others, and how many of them beyond the counted ones it needs.
 
-    Sets with a similarity of ``percent`` or more differ in at most (100 - percent) /
-    percent of the smaller size, so one group more than that leaves one unchanged.
+    All tokens of all sets have one order: the counted tokens from rare to frequent, then the
+    others by value. A set shares at least ``percent`` of its tokens with a similar one, so
+    the first tokens of both, one more than may be missing, have a token in common.
     """
     if not len(tokens):
-        return tokens
-    own, keys = int(np.searchsorted(classes, len(tokens), "right")), []
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens), dtype=np.uint64)])
-    for window in (own, own + 1):
-        groups = int((classes[window] - 1) * (100 - percent) // percent) + 1
-        # The tokens are sorted, so equal ranges of the hash are groups that lie together.
-        edges = (np.arange(1, groups, dtype=np.uint64) * np.uint64((1 << 64) // groups)) if groups > 1 else np.empty(0, np.uint64)
-        bounds = np.concatenate([[0], np.searchsorted(tokens, edges), [len(tokens)]])
-        keys.append(mix(sums[bounds[1:]] - sums[bounds[:-1]] + mix(np.arange(groups, dtype=np.uint64) + np.uint64(window << 32))))
-    return np.concatenate(keys)
+        return tokens.view(np.int64), 0
+    values = tokens.view(np.int64)
+    counted = values % 100 < counted_percent(percent)
+    first = len(values) - -(-percent * len(values) // 100) + 1
+    spare = first - int(counted.sum())
+    return np.concatenate([values[counted], values[~counted][:max(spare, 0)]]), spare
 
 
-def token_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: its set's size, a hash of the set, and the keys of its token groups."""
+def token_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per document: its set's size, a hash of the set, and the tokens by which it may meet others."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = size_classes(percent, 1 << 40)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
                 sets = [shingle_set(octets, words) for octets in text_bytes(part["text"])]
-                keys = [group_keys(tokens, percent, classes).view(np.int64) for tokens in sets]
+                tokens, spare = zip(*(meeting_tokens(s, percent) for s in sets))
                 yield pa.RecordBatch.from_arrays([
                     part["doc_id"], pa.array(map(len, sets), pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                    pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32),
-                                             np.concatenate(keys))], ["doc_id", "n_shingles", "content", "keys"])
+                    pa.array(spare, pa.int64()),
+                    pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(t) for t in tokens])]).astype(np.int32),
+                                             np.concatenate(tokens))], ["doc_id", "n_shingles", "content", "spare", "tokens"])
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, content binary, keys array<long>")
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, content binary, spare long, tokens array<long>")
+
+
+def meetings(described: DataFrame, same: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect all documents with one of their rarest tokens in common.
+
+    ``same`` has one row per distinct set. Tokens that only one set has are left out early;
+    they are most of all tokens, and only their number matters.
+    """
+    sets = same.select(F.xxhash64("content").alias("set"), "first", "spare")
+    tokens = (described.join(same.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
+              .select(F.xxhash64("content").alias("set"), F.explode("tokens").alias("token")))
+    shared = tokens.groupBy("token").agg(F.count("*").alias("often")).where("often > 1")
+    late = F.pmod("token", F.lit(100)) >= counted_percent(percent)
+    ordered = (tokens.join(shared, "token")
+               .groupBy("set").agg(F.sort_array(F.collect_set(F.struct(
+                   late.alias("late"), F.when(late, 0).otherwise(F.col("often")).alias("often"), "token"))).alias("found")))
+    wanted = F.col("spare") + F.size(F.filter("found", lambda t: ~t["late"]))
+    rarest = stored(ordered.join(sets, "set").where(wanted > 0).select(
+        F.col("first").alias("a"), F.explode(F.slice("found", F.lit(1), wanted.cast("int"))["token"]).alias("token")), "rare-tokens")
+    hosts = rarest.groupBy("token").agg(F.min("a").alias("b"))
+    return rarest.join(hosts, "token").where("a <> b").select("a", "b").distinct()
 
 
 def count_vectors(sets: list[np.ndarray]) -> np.ndarray:
@@ -142,13 +157,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, part_tok
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = stored(token_groups(docs, words, percent), "token-groups")
-    same = described.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first"))
-    firsts = described.join(same.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    meeting = (firsts.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
-               .withColumn("first", F.min("doc_id").over(Window.partitionBy("key")))
-               .where("first <> doc_id").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct())
-    blocks = components(meeting)
+    described = stored(token_sets(docs, words, percent), "token-sets")
+    same = described.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first"), F.min("spare").alias("spare"))
+    blocks = components(meetings(described, same, percent))
     blocks = blocks.union(blocks.select(F.col("root").alias("node"), "root").distinct())
     sizes = described.select(F.col("doc_id").alias("node"), "n_shingles").groupBy("node").agg(F.sum("n_shingles").alias("n"))
     sized = blocks.join(sizes, "node")
