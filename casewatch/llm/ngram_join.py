@@ -62,18 +62,27 @@ def meeting_tokens(tokens: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
 
 
 def token_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: its set's size, a hash of the set, and the tokens by which it may meet others."""
+    """Per document: its set's size, a hash of the set, and the tokens by which it may meet others.
+
+    Of equal sets that lie together only the first lists its tokens, so large groups of copies
+    stay small before anything is shuffled.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
                 sets = [shingle_set(octets, words) for octets in text_bytes(part["text"])]
-                tokens, spare = zip(*(meeting_tokens(s, percent) for s in sets))
+                contents = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
+                tokens, spare = map(list, zip(*(meeting_tokens(s, percent) for s in sets)))
+                seen = set()
+                for i, content in enumerate(contents):
+                    if content in seen:
+                        tokens[i] = tokens[i][:0]
+                    seen.add(content)
                 yield pa.RecordBatch.from_arrays([
                     part["doc_id"], pa.array(map(len, sets), pa.int64()),
-                    pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                    pa.array(spare, pa.int64()),
+                    pa.array(contents, pa.binary()), pa.array(spare, pa.int64()),
                     pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(t) for t in tokens])]).astype(np.int32),
                                              np.concatenate(tokens))], ["doc_id", "n_shingles", "content", "spare", "tokens"])
 
@@ -83,12 +92,11 @@ def token_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def meetings(described: DataFrame, same: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` that connect all documents with one of their rarest tokens in common.
 
-    ``same`` has one row per distinct set. Tokens that only one set has are left out early;
+    ``same`` has one row per distinct set. Tokens that were listed only once are left out early;
     they are most of all tokens, and only their number matters.
     """
     sets = same.select(F.xxhash64("content").alias("set"), "first", "spare")
-    tokens = (described.join(same.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-              .select(F.xxhash64("content").alias("set"), F.explode("tokens").alias("token")))
+    tokens = described.select(F.xxhash64("content").alias("set"), F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("often")).where("often > 1")
     late = F.pmod("token", F.lit(100)) >= counted_percent(percent)
     ordered = (tokens.join(shared, "token")
