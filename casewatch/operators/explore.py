@@ -266,9 +266,11 @@ def executive_summary_by_year(facts: DataFrame) -> DataFrame:
 
     One grouping-sets aggregation yields the per-year totals and the
     per-year sums of every district and disease; a per-year aggregate then
-    picks the leaders. The facts are read once.
+    picks the leaders. The facts are read once, and their months are summed
+    first, so fewer rows are multiplied by the grouping sets and distinct counts.
     """
-    sets = facts.groupingSets([["year"], ["year", "district"], ["year", "disease"]], "year", "district", "disease")
+    sums = facts.groupBy("year", "district", "disease", "facility").agg(F.sum("cases").alias("cases"))
+    sets = sums.groupingSets([["year"], ["year", "district"], ["year", "disease"]], "year", "district", "disease")
     rolled = sets.agg(
         F.grouping("district").alias("no_district"), F.grouping("disease").alias("no_disease"),
         F.sum("cases").alias("cases"),
@@ -352,7 +354,7 @@ def reporting_completeness(facts: DataFrame, lookback_months: int = 12) -> DataF
     expected facilities reporting, which tells a real drop in cases from
     missing reports.
     """
-    presence = facts.select("district", "facility", "month")
+    presence = facts.select("district", "facility", "month").distinct()
     offsets = F.sequence(F.lit(0), F.lit(lookback_months))
     marks = presence.select("district", "facility", F.explode(offsets).alias("k"), "month").select(
         "district", "facility", F.add_months("month", F.col("k")).alias("month"),

@@ -218,12 +218,13 @@ def risk_tier_comparison(current: DataFrame, computed: DataFrame) -> DataFrame:
 def intervention_priorities(current: DataFrame, facts: DataFrame, k: int = 2) -> DataFrame:
     """Every high-risk district paired with each of the k dominant diseases, with the pair's cases.
 
-    Sums per district and disease are computed once; the city-wide ranking
-    of diseases is derived from those sums and reaches each district row as
-    one short array (k entries), so no join of two tables without a key is
-    needed and the facts are read once.
+    Sums per district and disease are computed and stored once, when the query
+    is built, so the facts are read once. The city-wide ranking of diseases is
+    derived from those sums and reaches each district row as one short array
+    (k entries), so no join of two tables without a key is needed.
     """
-    sums = facts.groupBy("district", "disease").agg(F.sum("cases").alias("cases"))
+    shared_dir(facts.sparkSession)
+    sums = facts.groupBy("district", "disease").agg(F.sum("cases").alias("cases")).checkpoint()
     ranking = sums.groupBy("disease").agg(F.sum("cases").alias("total_cases"))
     order = Window.orderBy(F.desc("total_cases"), "disease")
     dominant = ranking.orderBy(F.desc("total_cases"), "disease").limit(k).select(

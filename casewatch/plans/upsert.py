@@ -1,6 +1,6 @@
 """Merging newly arrived reports into the stored fact table: the latest report of a grain wins.
 
-A batch touches a few years. Only those year partitions are read, merged
+A batch touches a few years. Only those year partitions are scanned, merged
 with the batch's valid reports by the same latest-per-grain rule that builds
 the table, and written back with dynamic partition overwrite; other years
 stay untouched. Because "latest report per grain" gives the same answer

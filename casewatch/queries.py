@@ -3,8 +3,9 @@
 Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds
 ``case_counts.parquet``, ``districts.parquet``, ``model_scores.parquet``,
 ``stationarity_tests.parquet`` and ``risk_assessments.parquet``, and returns a
-DataFrame without running it. Queries over the case facts clean the raw feed
-first (``conform_cases``); a deployment that keeps the cleaned table written by
+DataFrame. Jobs that write tables, and queries that use a small intermediate
+result several times, run part of their work while being built. Queries over the
+case facts clean the raw feed first (``conform_cases``); a deployment that keeps the cleaned table written by
 ``casewatch.plans.ingest`` passes that table to the operators instead.
 """
 

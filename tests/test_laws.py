@@ -1,6 +1,7 @@
 """Laws of the queries whose values are approximate or learned, checked on the tables with odd rows."""
 
 import math
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,17 +101,20 @@ def test_last_test_month_changes_no_prediction(spark):
     assert predictions(series(0)) == predictions(series(5000))
 
 
-def test_facility_outliers_match_their_fences(spark, odd_dir):
+def test_facility_outliers_are_complete(spark, odd_dir):
     from casewatch.operators import anomalies
 
     facts = q.conform_cases(spark, odd_dir)
-    listed = anomalies.facility_outliers(facts)
-    rows = listed.collect()
-    assert all(r.cases > r.upper_fence and r.q3 >= r.q1 for r in rows)
-    # complete: every fact above its group's fence is listed
-    fences = listed.select("district", "disease", "month", "upper_fence").distinct()
-    all_above = facts.join(fences, ["district", "disease", "month"]).where("cases > upper_fence").count()
-    assert all_above == len(rows)
+    groups = defaultdict(list)
+    for r in facts.collect():
+        groups[r.district, r.disease, r.month].append((r.cases, r.facility))
+    expected = []
+    for group, members in groups.items():
+        counts = sorted(cases for cases, _ in members)
+        q1, q3 = (counts[math.ceil(p * len(counts)) - 1] for p in (0.25, 0.75))
+        expected += [(*group, facility, cases) for cases, facility in members if cases > q3 + 3 * (q3 - q1)]
+    listed = anomalies.facility_outliers(facts).select("district", "disease", "month", "facility", "cases")
+    assert expected and sorted(map(tuple, listed.collect())) == sorted(expected)
 
 
 def test_facility_outliers_on_a_built_group(spark):
