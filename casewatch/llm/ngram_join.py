@@ -92,12 +92,14 @@ def token_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def meetings(described: DataFrame, same: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` that connect all documents with one of their rarest tokens in common.
 
-    ``same`` has one row per distinct set. Tokens that were listed only once are left out early;
-    they are most of all tokens, and only their number matters.
+    ``same`` has one row per distinct set. Tokens that only one set has are left out early;
+    they are most of all tokens, and only their number matters. The tokens are dealt once,
+    for counting them and for picking out the shared ones.
     """
     sets = same.select(F.xxhash64("content").alias("set"), "first", "spare")
-    tokens = described.select(F.xxhash64("content").alias("set"), F.explode("tokens").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("often")).where("often > 1")
+    tokens = described.select(F.xxhash64("content").alias("set"), F.explode("tokens").alias("token")).repartition("token")
+    shared = (tokens.groupBy("token").agg(F.count("*").alias("often"), F.min("set").alias("low"), F.max("set").alias("high"))
+              .where("low <> high").select("token", "often"))
     late = F.pmod("token", F.lit(100)) >= counted_percent(percent)
     ordered = (tokens.join(shared, "token")
                .groupBy("set").agg(F.sort_array(F.collect_set(F.struct(
