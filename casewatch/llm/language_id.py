@@ -41,15 +41,17 @@ class ByteNetwork:
         pooled = np.concatenate([_respond(self.weights, windows, w)[0] for w in WIDTHS], axis=1)
         return _softmax(pooled @ self.weights["out"] + self.weights["bias"])
 
-    def classify(self, octets: np.ndarray) -> np.ndarray:
-        """The mean probabilities over a text's windows, each counted by its bytes."""
+    def classify(self, octets: np.ndarray) -> tuple[np.ndarray, float]:
+        """The mean probabilities over a text's windows, each counted by its bytes, and the mean of each window's highest."""
         padded = np.zeros(-(-max(len(octets), 1) // WINDOW) * WINDOW, np.uint8)
         padded[:len(octets)] = octets
-        windows, total = padded.reshape(-1, WINDOW), 0
+        windows, total, highest = padded.reshape(-1, WINDOW), 0, 0.0
         filled = np.minimum(WINDOW, len(octets) - WINDOW * np.arange(len(windows)))
         for at in range(0, len(windows), WINDOWS_AT_ONCE):
-            total = total + filled[at:at + WINDOWS_AT_ONCE] @ self.probabilities(windows[at:at + WINDOWS_AT_ONCE])
-        return total / max(len(octets), 1)
+            found = self.probabilities(windows[at:at + WINDOWS_AT_ONCE])
+            total = total + filled[at:at + WINDOWS_AT_ONCE] @ found
+            highest += float(filled[at:at + WINDOWS_AT_ONCE] @ found.max(axis=1))
+        return total / max(len(octets), 1), highest / max(len(octets), 1)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -134,8 +136,10 @@ def learn_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAG
 def predict_languages(docs: DataFrame, network: ByteNetwork, keep_from: float | None = None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, from the whole of ``text`` alone.
 
-    A text that is null or has no letter is ``und`` with score 0. With ``keep_from``,
-    only rows with that score or more stay, and the two columns are left out.
+    A text that is null or has no letter is ``und`` with score 0. With ``keep_from``, the
+    two columns are left out, and only texts stay whose windows are, on average, in some
+    language with that probability or more; a text in several languages so stays as well.
+    A network without languages cannot judge, so then every text with a letter stays.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -147,17 +151,18 @@ def predict_languages(docs: DataFrame, network: ByteNetwork, keep_from: float |
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = shared.value
         for batch in batches:
-            best, scores = [], []
+            best, scores, sure = [], [], []
             for octets, known in zip(text_bytes(batch[text]), batch["lettered"].to_pylist()):
-                means = network.classify(octets) if known and network.languages else None
+                means, highest = network.classify(octets) if known and network.languages else (None, float(known))
                 best.append(UNKNOWN if means is None else network.languages[int(means.argmax())])
                 scores.append(0.0 if means is None else min(1.0, float(means.max())))
+                sure.append(highest)
             columns = [batch[n] for n in names]
             if keep_from is None:
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(best, pa.string()), pa.array(scores, pa.float64())],
                                                  [*names, "lang_pred", "score"])
             else:
-                yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array([s >= keep_from for s in scores], pa.bool_()))
+                yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array([s >= keep_from for s in sure], pa.bool_()))
 
     own = docs.toDF(*names).schema
     if keep_from is None:

@@ -12,12 +12,12 @@ from casewatch.llm import exact_dedup, language_id, mixing, ngram_join, packing
 from casewatch.llm.common import documents, stored
 from casewatch.llm.tokens import tokenizer_file
 
-#: Texts whose best language is less likely than this are not prose in a known language.
+#: Texts whose windows' best languages are on average less likely than this are not prose in known languages.
 LEAST_LANGUAGE_SCORE = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents that are written in one of the labelled languages."""
+    """Keep documents that are written in labelled languages; without labels, all that have a letter."""
     return language_id.predict_languages(docs, language_id.learn_languages(docs), keep_from=LEAST_LANGUAGE_SCORE)
 
 

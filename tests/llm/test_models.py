@@ -31,6 +31,23 @@ def test_rejected_documents_go_and_columns_stay(spark, odd_docs, no_docs):
     assert language_id.predict_languages(no_docs, language_id.learn_languages(no_docs)).count() == 0
 
 
+def test_texts_in_several_languages_stay(spark, tables_dir):
+    """A text made for the test of equal parts in every language."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    network = language_id.learn_languages(docs)
+    parts = {r.lang: r.text for r in docs.where("lang is not null and length(text) > 1500").collect()}
+    assert len(parts) >= 3
+    mixed = spark.createDataFrame([(1, "\n".join(t[:1280] for t in parts.values()))], "doc_id long, text string")
+    assert language_id.predict_languages(mixed, network).first().score < 0.5
+    assert language_id.predict_languages(mixed, network, keep_from=0.5).count() == 1
+
+
+def test_without_labels_all_texts_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 %", None), (3, None, None)], "doc_id long, text string, lang string")
+    kept = language_id.predict_languages(docs, language_id.learn_languages(docs), keep_from=0.5).collect()
+    assert [r.doc_id for r in kept] == [1]
+
+
 def plain_top(vectors, k):
     rows = {i: np.floor(64 * np.array(v, float)).astype(object) for i, v in vectors if v and all(x is not None and np.isfinite(x) for x in v)}
     for q in (q for q in rows if q % 20 == 0):
