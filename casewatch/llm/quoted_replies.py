@@ -5,6 +5,7 @@ The quoted passage, without marks and with white space evened out, has the same
 hash as the answered message's own words; joining on it links the two. Where a
 reply also quotes what its original quoted, both passages together name the
 original, which tells equal short messages of different conversations apart.
+Replies that quote only parts of messages are linked by their separate passages.
 """
 
 from __future__ import annotations
@@ -18,11 +19,10 @@ MARKS = r"^[ \t]*((?:>[ \t]*)*)"
 
 
 def passage(text: Column, level: int) -> Column:
-    """The lines of ``text`` behind exactly ``level`` quote marks, without the marks."""
-    lines = F.split(text, r"\r?\n")
+    """The lines of ``text`` behind exactly ``level`` quote marks, without the marks; null for each other line."""
     depth = lambda line: F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 1), r"[^>]", ""))
-    return F.array_join(F.transform(F.filter(lines, lambda line: depth(line) == level),
-                                    lambda line: F.regexp_replace(line, MARKS, "") if level else line), "\n")
+    return F.transform(F.split(text, r"\r?\n"), lambda line: F.when(
+        depth(line) == level, F.regexp_replace(line, MARKS, "") if level else line))
 
 
 def passage_hash(*passages: Column) -> Column:
@@ -31,21 +31,30 @@ def passage_hash(*passages: Column) -> Column:
     return F.when(even[0] != "", F.sha2(F.concat_ws("\n", *even), 256))
 
 
+def separate_hashes(lines: Column) -> Column:
+    """The hashes of the passages that blank lines or lines of other levels set apart; null if nothing does."""
+    parts = F.split(F.array_join(lines, "\n", ""), r"\n\s*\n")
+    return F.when(F.size(parts) > 1, F.array_distinct(F.array_compact(F.transform(parts, lambda part: passage_hash(part)))))
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """Each message's own words (``text``) and the message it answers (``reply_to``).
 
     ``messages`` has ``message_id``, rising with time, and ``text``. Of several
     messages with the quoted words the earliest is taken, and only one before the
     reply, so links never form a circle. Quotes of unknown messages link to nothing.
+    A reply that quotes no message in full answers the one with its most telling passage.
     """
     text = F.coalesce("text", F.lit(""))
+    joined = lambda lines: F.array_join(lines, "\n")
     parts = stored(
         messages.where("message_id is not null").groupBy(F.col("message_id").cast("long").alias("message_id"))
         .agg(F.min(text).alias("whole"))
         .select("message_id", *(passage(F.col("whole"), level).alias(f"level{level}") for level in range(3)))
-        .select("message_id", F.trim(F.regexp_replace("level0", r"^\s+|\s+$", "")).alias("text"),
-                passage_hash(F.col("level0")).alias("own"), passage_hash(F.col("level0"), F.col("level1")).alias("own_thread"),
-                passage_hash(F.col("level1")).alias("quoted"), passage_hash(F.col("level1"), F.col("level2")).alias("quoted_thread")),
+        .select("message_id", F.trim(F.regexp_replace(joined("level0"), r"^\s+|\s+$", "")).alias("text"),
+                passage_hash(joined("level0")).alias("own"), passage_hash(joined("level0"), joined("level1")).alias("own_thread"),
+                passage_hash(joined("level1")).alias("quoted"), passage_hash(joined("level1"), joined("level2")).alias("quoted_thread"),
+                separate_hashes(F.col("level0")).alias("own_parts"), separate_hashes(F.col("level1")).alias("quoted_parts")),
         "messages")
     linked = parts
     for own, quoted in (("own_thread", "quoted_thread"), ("own", "quoted")):
@@ -53,7 +62,18 @@ def reply_links(messages: DataFrame) -> DataFrame:
         origins = parts.where(F.col(own).isNotNull()).groupBy(F.col(own).alias("hash")).agg(F.min("message_id").alias(f"by_{own}"))
         linked = linked.join(origins, F.col(quoted) == F.col("hash"), "left").drop("hash")
     earlier = lambda c: F.when(F.col(c) < F.col("message_id"), F.col(c))
-    return linked.select("message_id", "text", F.coalesce(earlier("by_own_thread"), earlier("by_own")).alias("reply_to"))
+    reply_to = F.coalesce(earlier("by_own_thread"), earlier("by_own"))
+    links = stored(linked.select("message_id", "text", reply_to.alias("reply_to"), F.when(
+        reply_to.isNull() & F.col("quoted").isNotNull(), F.coalesce("quoted_parts", F.array("quoted"))).alias("open")), "replies")
+    asked = links.where("open is not null").select("message_id", F.explode("open").alias("hash"))
+    if asked.isEmpty():
+        return links.drop("open")
+    origins = (parts.where("own is not null").select("message_id", F.explode(F.coalesce("own_parts", F.array("own"))).alias("hash"))
+               .groupBy("hash").agg(F.min("message_id").alias("origin"), F.count("*").alias("often")))
+    # Greetings and the like are in many messages, so the rarest passage decides; then the latest message.
+    found = stored(asked.join(origins, "hash").where("origin < message_id").groupBy("message_id")
+                   .agg(F.max(F.struct((-F.col("often")).alias("rare"), "origin"))["origin"].alias("origin")), "passages")
+    return links.join(found, "message_id", "left").select("message_id", "text", F.coalesce("reply_to", "origin").alias("reply_to"))
 
 
 def conversations(messages: DataFrame) -> DataFrame:
@@ -64,7 +84,7 @@ def conversations(messages: DataFrame) -> DataFrame:
     rows count once; rows without an id are left out, as nothing can answer them; a null
     text is empty. Each pass doubles how far up the replies every message has looked.
     """
-    links = stored(reply_links(messages), "replies")
+    links = reply_links(messages)
     climb = stored(links.select("message_id", F.coalesce("reply_to", "message_id").alias("top"),
                                 F.col("reply_to").isNotNull().cast("long").alias("turn")), "climb")
     while True:

@@ -92,6 +92,16 @@ def test_replies_are_linked_through_their_quotes(spark):
     assert quoted_replies.conversations(spark.createDataFrame([], "message_id long, text string")).count() == 0
 
 
+def test_replies_are_linked_through_parts_of_messages(spark):
+    """Invented mails that quote single paragraphs, and passages of two messages."""
+    rows = [(1, "First point.\n\nSecond point.\n\nRegards"), (2, "Another matter.\n\nRegards"), (3, "Agreed.\n> Second  point."),
+            (4, "Yes.\n> First point.\nNo.\n> Another matter."), (5, "Fine\n> Another matter.\n> \n> Regards\n> Never written"),
+            (6, "Why?\n> Never written"), (7, "Because.\n> No.")]
+    found = quoted_replies.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r.message_id: (r.reply_to, r.conversation_id) for r in found} == {
+        1: (None, 1), 2: (None, 2), 3: (1, 1), 4: (2, 2), 5: (2, 2), 6: (None, 6), 7: (4, 2)}
+
+
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
