@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 
 import numpy as np
 
@@ -25,6 +26,16 @@ LONGEST_REMEMBERED = 200
 _encoders: dict[tuple[str, str], "Encoder"] = {}
 
 
+def lower_case(text: str) -> str:
+    """``text`` in lower case, or unchanged where that would give other ids.
+
+    The tokenizers lower-case each letter by itself, so a sigma never takes its final form, and
+    they compose accents before, so small letters must not find an accent that the capital left.
+    """
+    lower = text.replace("\u03a3", "\u03c3").lower()
+    return lower if unicodedata.is_normalized("NFC", lower) else text
+
+
 class Encoder:
     """Encodes texts with one tokenizer file; ids come as little-endian unsigned 32-bit integers."""
 
@@ -51,7 +62,7 @@ class Encoder:
         """The ids of each text, followed by the end id 0; a null text counts as empty."""
         if self.pieces is WORDS:
             # These tokenizers lower-case every text; doing it first leaves fewer distinct words.
-            texts = [text and text.lower() for text in texts]
+            texts = [text and lower_case(text) for text in texts]
         divided = [self.pieces.findall(text or "") for text in texts]
         words = set().union(*divided)
         if len(self.known) > REMEMBERED:

@@ -22,7 +22,9 @@ def checksum(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-BLANKS = ["a  b", " \n x", "x\n\n\ty \t\tz ", "foo\n bar", "it's  'tis\n\n", "a\x1cb\x85c\xa0 d", "\t", "end \n", "<|endoftext|> x"]
+#: Made-up texts with odd white space, and capitals whose small letters depend on their neighbours.
+BLANKS = ["a  b", " \n x", "x\n\n\ty \t\tz ", "foo\n bar", "it's  'tis\n\n", "a\x1cb\x85c\xa0 d", "\t", "end \n", "<|endoftext|> x",
+          "\u039f\u0394\u039f\u03a3 \u03a3", "J\u030c"]
 
 
 @pytest.fixture(scope="module")
