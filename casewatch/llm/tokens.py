@@ -44,32 +44,39 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces = pieces
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
 
+    def ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, dtype="<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def learn(self, words: list[str]) -> None:
         """Remember the ids of ``words``, taking over those that the older half still has."""
         self.known.update((word, self.earlier[word]) for word in words if word in self.earlier)
         new = [word for word in words if word not in self.earlier]
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+            self.known.update(zip(part, self.ids(part)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text, followed by the end id 0; a null text counts as empty."""
-        if self.pieces is WORDS:
-            # These tokenizers lower-case every text; doing it first leaves fewer distinct words.
-            texts = [text and lower_case(text) for text in texts]
-        divided = [self.pieces.findall(text or "") for text in texts]
+        """The ids of each text, followed by the end id 0; a null text counts as empty.
+
+        A text that spells out one of the tokenizer's added tokens is encoded whole, as
+        the tokenizer looks for those before it divides a text.
+        """
+        texts = [text or "" for text in texts]
+        # Some tokenizers lower-case every text; doing it first leaves fewer distinct words.
+        plain = [lower_case(text) for text in texts] if self.pieces is WORDS else texts
+        whole = {i: self.ids([texts[i]])[0] for i, text in enumerate(plain) if any(token in text for token in self.added)}
+        divided = [[] if i in whole else self.pieces.findall(text) for i, text in enumerate(plain)]
         words = set().union(*divided)
         if len(self.known) > REMEMBERED:
             # The memory has two halves; when the newer one is full, the older one goes.
             self.known, self.earlier = {}, self.known
         self.learn([word for word in words if word not in self.known])
-        encoded = [b"".join(map(self.known.__getitem__, found)) + b"\0\0\0\0" for found in divided]
+        encoded = [whole.get(i, b"") + b"".join(map(self.known.__getitem__, found)) + b"\0\0\0\0" for i, found in enumerate(divided)]
         for word in words:
             if len(word) > LONGEST_REMEMBERED:
                 del self.known[word]

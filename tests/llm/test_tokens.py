@@ -14,7 +14,6 @@ from casewatch.llm.tokens import tokenizer_file
 
 def plain_ids(name, text):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
 
 
@@ -22,9 +21,9 @@ def checksum(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-#: Made-up texts with odd white space, and capitals whose small letters depend on their neighbours.
+#: Made-up texts with odd white space, capitals whose small letters depend on their neighbours, and spelled-out added tokens.
 BLANKS = ["a  b", " \n x", "x\n\n\ty \t\tz ", "foo\n bar", "it's  'tis\n\n", "a\x1cb\x85c\xa0 d", "\t", "end \n", "<|endoftext|> x",
-          "\u039f\u0394\u039f\u03a3 \u03a3", "J\u030c"]
+          "\u039f\u0394\u039f\u03a3 \u03a3", "J\u030c", "a<|endoftext|>B  c", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
