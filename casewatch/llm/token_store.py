@@ -177,6 +177,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 def fetch_tokens(spark: SparkSession, path: str, keys: list[int]) -> DataFrame:
     """The token ids of the given documents (``doc_id``, ``ids``); keys that are not stored give no row.
 
+    Documents that share a key give a row each.
     Spark reads only shards whose key range can hold one of the keys.
     """
     shards = spark.read.schema(SHARDS).parquet(path)
@@ -191,11 +192,17 @@ def fetch_tokens(spark: SparkSession, path: str, keys: list[int]) -> DataFrame:
                 index = {"levels": np.frombuffer(one["levels"], "<i8"), "bits": np.frombuffer(one["bits"], np.uint8),
                          "fingerprints": np.frombuffer(one["fingerprints"], "<u2"), "places": np.frombuffer(one["places"], "<u4")}
                 inside = wanted[(wanted >= one["first_key"]) & (wanted <= one["last_key"])]
-                places = find_places(index, entry_hashes(inside, np.zeros(len(inside), "<i8")))
-                stored_keys = np.frombuffer(one["keys"], "<i8")
+                stored_keys, stored_repeats = np.frombuffer(one["keys"], "<i8"), np.frombuffer(one["repeats"], "<i8")
                 bounds, payload = np.frombuffer(one["bounds"], "<i8"), np.frombuffer(one["payload"], f"<u{one['width']}")
-                hits = [(int(k), payload[bounds[p]:bounds[p + 1]].tolist())
-                        for k, p in zip(inside, places) if p >= 0 and stored_keys[p] == k]
+                hits, first, count = [], 0, 1
+                while len(inside):
+                    # Repeats are numbered without gaps; each pass looks up twice as many as the last.
+                    names, repeats = np.repeat(inside, count), np.tile(np.arange(first, first + count), len(inside))
+                    places = find_places(index, entry_hashes(names, repeats))
+                    found = (places >= 0) & (stored_keys[places] == names) & (stored_repeats[places] == repeats)
+                    hits += [(int(k), payload[bounds[p]:bounds[p + 1]].tolist()) for k, p in zip(names[found], places[found])]
+                    inside = inside[found.reshape(-1, count)[:, -1]]
+                    first, count = first + count, 2 * count
                 yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in hits], pa.int64()),
                                                   pa.array([x for _, x in hits], pa.list_(pa.int32()))], ["doc_id", "ids"])
 

@@ -45,6 +45,13 @@ def test_store_gives_back_the_ids_of_every_document(spark, spaced_docs, tmp_path
     assert {r.doc_id: list(r.ids) for r in got} == {d: by_id[d] for d in (8, 13, 120)}
 
 
+def test_documents_with_one_key_are_all_fetched(spark, tmp_path):
+    rows = [(7, f"text {i}") for i in range(12)] + [(0, "zero"), (None, "no key"), (8, "other")]
+    token_store.write_store(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), tokenizer_file("byte_bpe_50k.json"), str(tmp_path / "store"))
+    got = token_store.fetch_tokens(spark, str(tmp_path / "store"), [0, 7]).collect()
+    assert Counter((r.doc_id, *r.ids) for r in got) == Counter((d, *plain_ids("byte_bpe_50k.json", t)) for d, t in rows[:13])
+
+
 def test_index_is_minimal_and_rejects_strangers():
     hashes = token_store.entry_hashes(np.arange(5000), np.zeros(5000, int))
     index = token_store.build_index(hashes)
