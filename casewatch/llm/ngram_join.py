@@ -10,8 +10,8 @@
    the same sum over its greatest counts bounds all sets below it. Pairs that pass
    the bound are compared in full, unless they are known to be connected already.
 
-A block too large for one task is divided; documents that do not reach the block's
-first document within their part visit all other parts.
+A block too large for one task is divided. Documents that do not reach the block's
+first document within their part are compared with all others, two parts at a time.
 """
 
 from __future__ import annotations
@@ -116,8 +116,11 @@ def count_vectors(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.bincount((s >> np.uint64(20)).astype(np.int64) % COUNT_GROUPS, minlength=COUNT_GROUPS) for s in sets])
 
 
-def local_roots(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the smallest id that it reaches by links among ``sets``."""
+def local_roots(ids: np.ndarray, sets: list[np.ndarray], percent: int, sides: np.ndarray | None = None) -> np.ndarray:
+    """For each set, the smallest id that it reaches by links among ``sets``.
+
+    With ``sides``, only sets of different sides are compared.
+    """
     sizes = np.array([len(s) for s in sets])
     counts = count_vectors(sets)
     # Leaves of neighbouring sizes; each node keeps the greatest counts and the sizes below it.
@@ -133,6 +136,8 @@ def local_roots(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.nda
         near &= np.minimum(tops, counts[a]).sum(axis=1) >= -(-percent * (sizes[a] + least) // (100 + percent))
         for leaf in np.flatnonzero(near):
             others = leaves[leaf][(leaves[leaf] > a) & (roots[leaves[leaf]] != roots[a])]
+            if sides is not None:
+                others = others[sides[others] != sides[a]]
             others = others[np.minimum(counts[others], counts[a]).sum(axis=1) >= needed[others]]
             for b in others:
                 if roots[a] != roots[b] and np.intersect1d(sets[a], sets[b], assume_unique=True).size >= needed[b]:
@@ -144,16 +149,21 @@ def local_roots(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.nda
 
 
 def _parts_linked(members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links of every row to the smallest id it reaches within its block's part."""
+    """Links of every row to the smallest id it reaches within its block's part.
+
+    Where ``side`` has two values in a part, only rows of different sides are compared.
+    """
 
     def link(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
         texts = table["text"].combine_chunks()
         sets = [shingle_set(octets, words) for octets in text_bytes(texts)]
-        return pa.table({"a": ids, "b": local_roots(ids, sets, percent), "block": table["block"], "part": table["part"]})
+        sides = table["side"].to_numpy()
+        roots = local_roots(ids, sets, percent, sides if (sides != sides[0]).any() else None)
+        return pa.table({"a": ids, "b": roots, "block": table["block"], "part": table["part"]})
 
     return (members.groupBy("block", "part")
-            .applyInArrow(link, "a long, b long, block long, part int"))
+            .applyInArrow(link, "a long, b long, block long, part long"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, part_tokens: int = PART_TOKENS) -> DataFrame:
@@ -175,14 +185,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, part_tok
     sized = blocks.join(sizes, "node")
     parts = sized.groupBy("root").agg(F.ceil(F.sum("n") / part_tokens).cast("int").alias("parts"))
     placed = stored(sized.join(parts, "root").select(
-        "node", F.col("root").alias("block"), "parts", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part")), "blocks")
-    texts = docs.join(placed, F.col("doc_id") == F.col("node"))
+        "node", "n", F.col("root").alias("block"), "parts", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part")), "blocks")
+    texts = docs.join(placed, F.col("doc_id") == F.col("node")).withColumn("side", F.lit(0))
     divided = placed.where("parts > 1")
     if divided.isEmpty():
         links = stored(_parts_linked(texts, words, percent).select("a", "b"), "links")
         reached = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
     else:
-        links = _linked_across_parts(texts, divided, words, percent)
+        links = _linked_across_parts(texts, divided, words, percent, part_tokens)
         reached = components(links)
     roots = same.join(reached, F.col("first") == F.col("node"), "left").select(
         "content", F.coalesce("root", "first").alias("component"))
@@ -190,21 +200,32 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, part_tok
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
 
-def _linked_across_parts(texts: DataFrame, divided: DataFrame, words: int, percent: int) -> DataFrame:
+def _linked_across_parts(texts: DataFrame, divided: DataFrame, words: int, percent: int, part_tokens: int) -> DataFrame:
     """Links inside the parts of blocks and between them.
 
-    The block's first document is in every part. Documents that reach it are
-    connected whatever their part, so only the others go to all parts.
+    The block's first document is in every part. Documents that reach it are connected
+    whatever their part; the others are loose. Both kinds are then divided anew, and each part
+    of loose documents meets itself and every other part, so no task holds more than two.
     """
-    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     first = F.col("doc_id") == F.col("block")
-    inside = texts.withColumn("part", F.explode(F.when(first, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))))
+    inside = texts.withColumn("part", F.explode(F.when(first, F.sequence(F.lit(0), F.col("parts") - 1).cast("array<long>"))
+                                                .otherwise(F.array("part"))))
     links = stored(_parts_linked(inside, words, percent), "links")
-    alone = (links.join(divided.select("block").distinct(), "block", "left_semi").where("b <> block")
-             .select(F.col("a").alias("doc_id")).distinct())
-    visitors = texts.join(alone, "doc_id", "left_semi").withColumn("part", every)
-    hosts = texts.join(visitors.select("block").distinct(), "block", "left_semi").join(alone, "doc_id", "left_anti")
-    return links.select("a", "b").union(_parts_linked(visitors.unionByName(hosts), words, percent).select("a", "b"))
+    loose = links.where("b <> block").select(F.col("a").alias("node"), F.lit(True).alias("loose")).distinct()
+    kinds = stored(divided.select("node", "n", "block").join(loose, "node", "left").withColumn("loose", F.coalesce("loose", F.lit(False))), "kinds")
+    parts = lambda n: F.coalesce(F.ceil(F.sum(n) / part_tokens), F.lit(0))
+    numbers = kinds.groupBy("block").agg(parts(F.when(F.col("loose"), F.col("n"))).alias("loose_parts"),
+                                         parts(F.when(~F.col("loose"), F.col("n"))).alias("other_parts")).where("loose_parts > 0")
+    total, spread = F.col("loose_parts") + F.col("other_parts"), F.xxhash64("node", F.lit(1))
+    # Parts of loose documents have the first numbers.
+    sides = kinds.join(numbers, "block").select(
+        "node", "block", total.alias("total"), F.when(F.col("loose"), F.pmod(spread, F.col("loose_parts")))
+        .otherwise(F.col("loose_parts") + F.pmod(spread, F.col("other_parts"))).alias("side"),
+        F.when(F.col("loose"), total).otherwise(F.col("loose_parts")).alias("meets"))
+    pairs = (texts.select("doc_id", "text").join(sides, F.col("doc_id") == F.col("node"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("meets") - 1)))
+             .withColumn("part", F.least("side", "other") * F.col("total") + F.greatest("side", "other")))
+    return links.select("a", "b").union(_parts_linked(pairs, words, percent).select("a", "b"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -49,13 +49,22 @@ def test_near_duplicates_of_real_tables_match_all_pairs(spark, odd_dir):
         assert Counter(map(tuple, found)) == plain_components(rows, 3, percent)
 
 
-def test_groups_too_large_for_one_task_lose_no_link(spark):
+def test_groups_too_large_for_one_task_lose_no_link(spark, monkeypatch):
     """A chain of texts, each linked only with its neighbours, split over many parts."""
+    link, held = ngram_join._parts_linked, []
+
+    def watched(members, *rest):
+        held.append(members.groupBy("block", "part").count().agg({"count": "max"}).first()[0])
+        return link(members, *rest)
+
+    monkeypatch.setattr(ngram_join, "_parts_linked", watched)
     words = [f"w{i}" for i in range(260)]
     rows = [(i, " ".join(words[2 * i:2 * i + 100])) for i in range(80)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = ngram_join.near_duplicates(docs, 3, 90, part_tokens=500).collect()
     assert Counter(map(tuple, found)) == plain_components(rows, 3, 90)
+    # A part has about 5 of the 80 texts, and a task at most two parts; hashing deals them unevenly.
+    assert len(held) == 2 and max(held) < 40
 
 
 def test_near_copies_leave_one_row_with_all_columns(odd_docs):
