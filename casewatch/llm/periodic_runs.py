@@ -40,18 +40,18 @@ def find_runs(owners: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.nda
         return none, none, none
     suffixes = Suffixes(mix(words + mix(owners.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1))))
     depths = suffixes.neighbours()
-    before, after = lower_neighbours(depths)
     splits = np.flatnonzero(depths > 0)
-    left, right = splits - before[splits], after[splits] - splits
+    before, after = lower_neighbours(depths, splits)
+    left, right = splits - before, after - splits
     smaller_left = left <= right
     sizes = np.where(smaller_left, left, right)
-    firsts = np.where(smaller_left, before[splits], splits)
+    firsts = np.where(smaller_left, before, splits)
     # One row for each suffix of each smaller side.
     split = np.repeat(np.arange(len(splits)), sizes)
     place = np.arange(len(split)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + firsts[split]
     depth = depths[splits][split]
-    other_from = np.where(smaller_left, splits, before[splits])[split]
-    other_to = np.where(smaller_left, after[splits], splits)[split]
+    other_from = np.where(smaller_left, splits, before)[split]
+    other_to = np.where(smaller_left, after, splits)[split]
     suffix = suffixes.order[place]
     squares, periods = [], []
     for partner in (suffix + depth, suffix - depth):

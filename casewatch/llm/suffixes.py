@@ -63,21 +63,18 @@ class Suffixes:
         return shared
 
 
-def lower_neighbours(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each value the last place before it with a smaller one (or -1), and the first
-    place after it with one that is not greater (or the length)."""
+def lower_neighbours(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place in ``at``, the last place before it with a smaller value (or -1), and the
+    first place after it with one that is not greater (or the length). Values there are above 0."""
     n = len(values)
-
-    def jump(values: np.ndarray, pointers: np.ndarray, smaller: bool) -> np.ndarray:
-        open_ = np.flatnonzero(pointers >= 0)
-        while len(open_):
-            there = values[pointers[open_]]
-            past = there >= values[open_] if smaller else there > values[open_]
-            open_ = open_[past]
-            pointers[open_] = pointers[pointers[open_]]
-            open_ = open_[pointers[open_] >= 0]
-        return pointers
-
-    before = jump(values, np.arange(n) - 1, True)
-    after = n - 1 - jump(values[::-1], np.arange(n) - 1, False)[::-1]
+    # lowest[h][i] is the lowest of the 2**h values from i; stretches that hold a 0 stop any search.
+    lowest = [np.append(values, -1)]
+    while lowest[-1].max(initial=0) > 0 and (1 << len(lowest)) <= n:
+        step = 1 << (len(lowest) - 1)
+        lowest.append(np.minimum(lowest[-1], np.append(lowest[-1][step:], np.full(step, -1))))
+    before, after = at - 1, at + 1
+    for height in range(len(lowest) - 1, -1, -1):
+        start = before + 1 - (1 << height)
+        before = np.where((start >= 0) & (lowest[height][start] >= values[at]), start - 1, before)
+        after = np.where(lowest[height][np.minimum(after, n)] > values[at], after + (1 << height), after)
     return before, after

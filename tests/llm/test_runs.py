@@ -81,7 +81,7 @@ def test_suffix_order_and_shared_lengths():
         shared = lambda a, b: next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
         assert list(suffixes.neighbours()[1:]) == [shared(texts[a], texts[b]) for a, b in zip(suffixes.order, suffixes.order[1:])]
     values = rng.integers(0, 5, 200)
-    before, after = lower_neighbours(values)
-    for k, v in enumerate(values):
-        assert before[k] == max([j for j in range(k) if values[j] < v], default=-1)
-        assert after[k] == min([j for j in range(k + 1, 200) if values[j] <= v], default=200)
+    at = np.flatnonzero(values)
+    for k, before, after in zip(at, *lower_neighbours(values, at)):
+        assert before == max([j for j in range(k) if values[j] < values[k]], default=-1)
+        assert after == min([j for j in range(k + 1, 200) if values[j] <= values[k]], default=200)
