@@ -13,10 +13,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,36 +28,42 @@ from casewatch.session import ship_package
 
 #: Both tokenizers end a token where a blank follows anything but white space.
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?= )")
-#: Distinct words that a worker remembers; longer ones than this are aligned each time.
-REMEMBERED = 150_000
-LONGEST_REMEMBERED = 200
-#: Texts are counted together up to this many words.
+#: Texts are aligned together up to this many words, each distinct word once.
 WORDS_AT_ONCE = 500_000
 
 
-def shared_groups(first: list[int], second: list[int]) -> list[tuple[int, int, int, int]]:
-    """The smallest groups of tokens that cover the same bytes, in order.
+def shared_groups(first: np.ndarray, second: np.ndarray, a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """The smallest groups of tokens that cover the same bytes, as rows (a, b, c, d) in order.
 
-    ``first`` and ``second`` hold the ends of two tokenizers' tokens in one text, both up to
-    its end. A group (a, b, c, d) is tokens a to b of the first and c to d of the second, ends exclusive.
+    ``first`` and ``second`` hold the ends of two tokenizers' tokens, ascending. Each interval, tokens a to b
+    of the first and c to d of the second (ends exclusive), covers the same bytes. All
+    intervals are halved at once, at the shared end next to their middle.
     """
-    groups, open_ = [], [(0, len(first), 0, len(second))]
-    while open_:
-        a, b, c, d = open_.pop()
-        middle = (a + b) // 2
-        for step in range(b - a):
-            # Outwards from the middle, one token to the right and one to the left at a time.
-            cut = middle + (step + 1) // 2 if step % 2 else middle - step // 2
-            if a < cut < b:
-                end = first[cut - 1]
-                there = bisect_left(second, end, c, d)
-                if there < d and second[there] == end:
-                    open_ += [(cut, b, there + 1, d), (a, cut, c, there + 1)]
-                    break
-        else:
-            if b > a:
-                groups.append((a, b, c, d))
-    return groups
+    leaves = []
+    while len(a):
+        middle = (a + b - 1) // 2
+        # Each side in turn looks up its first end that is not before the other's, until both agree.
+        at, open_ = middle.copy(), np.arange(len(a))
+        there = np.zeros(len(a), np.int64)
+        while len(open_):
+            there[open_] = np.searchsorted(second, first[at[open_]])
+            open_ = open_[second[there[open_]] != first[at[open_]]]
+            at[open_] = np.searchsorted(first, second[there[open_]])
+        # Where only the interval's own end agrees, the other half is searched towards its start.
+        open_ = np.flatnonzero(at == b - 1)
+        at[open_] = middle[open_] - 1
+        while len(open_):
+            open_ = open_[at[open_] >= a[open_]]
+            there[open_] = np.searchsorted(second, first[at[open_]], "right") - 1
+            open_ = open_[there[open_] >= c[open_]]
+            open_ = open_[second[there[open_]] != first[at[open_]]]
+            at[open_] = np.searchsorted(first, second[there[open_]], "right") - 1
+        whole = (at < a) | (there < c)
+        leaves.append(np.stack([a, b, c, d], 1)[whole])
+        a, b, c, d, at, there = (x[~whole] for x in (a, b, c, d, at + 1, there + 1))
+        a, b, c, d = np.append(a, at), np.append(at, b), np.append(c, there), np.append(there, d)
+    groups = np.concatenate([*leaves, np.empty((0, 4), np.int64)])
+    return groups[np.argsort(groups[:, 0])]
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -69,30 +73,73 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
 
 
-class Word:
-    """How both tokenizers write one word: its groups and the links in them."""
+def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count, one after another."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - starts, counts)
 
-    __slots__ = ("bytes", "sizes", "groups", "pairs", "times")
 
-    def __init__(self, first: list[int], second: list[int], first_bytes: list[bytes], second_bytes: list[bytes]):
-        a, b = [first_bytes[i] for i in first], [second_bytes[i] for i in second]
-        self.bytes = (b"".join(a), b"".join(b))
-        if self.bytes[0] != self.bytes[1]:
-            return
-        cuts = shared_groups([*accumulate(map(len, a))], [*accumulate(map(len, b))])
-        self.groups = ";".join(",".join(map(str, first[i:j])) + "|" + ",".join(map(str, second[k:m])) for i, j, k, m in cuts)
-        links = Counter()
-        for i, j, k, m in cuts:
-            others = Counter(second[k:m])
-            for x, n in Counter(first[i:j]).items():
-                for y, more in others.items():
-                    links[x << 32 | y] += n * more
-        self.pairs, self.times = np.array([*links], np.int64), np.array([*links.values()], np.int64)
-        self.sizes = (len(first), len(second), len(cuts), int(self.times.sum()))
+def _distinct(owner: np.ndarray, ids: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids of each of ``n`` owners: how many, where they start, the ids, and how often each occurs."""
+    keys, times = np.unique(owner << 32 | ids, return_counts=True)
+    counts = np.bincount(keys >> 32, minlength=n)
+    return counts, np.cumsum(counts) - counts, keys & 0xFFFFFFFF, times
+
+
+class Aligned:
+    """How both tokenizers write some words.
+
+    ``kept`` says whether a word's tokens hold all its bytes, ``sizes`` counts its tokens of both kinds, groups
+    and links, and ``written`` spells its groups. The links of word w are ``pairs`` and
+    ``times`` from ``starts[w]`` on, ``counts[w]`` of them.
+    """
+
+    def __init__(self, words: list[str], sides: list[list[list[int]]], spelled: list[list[bytes]]):
+        n = len(words)
+        octets = [word.encode() for word in words]
+        sizes = np.fromiter(map(len, octets), np.int64, n)
+        counts = [np.fromiter(map(len, side), np.int64, n) for side in sides]
+        ids = [np.fromiter(chain.from_iterable(side), np.int64, c.sum()) for side, c in zip(sides, counts)]
+        lengths = [np.fromiter(map(len, table), np.int64, len(table))[i] for table, i in zip(spelled, ids)]
+        owners = [np.repeat(np.arange(n), c) for c in counts]
+        self.kept = np.logical_and(*(np.bincount(o, x, n) == sizes for o, x in zip(owners, lengths)))
+        text = np.frombuffer(b"".join(o for o, k in zip(octets, self.kept) if k), np.uint8)
+        byte_owner = np.repeat(np.flatnonzero(self.kept), sizes[self.kept])
+        for table, i, owner in zip(spelled, ids, owners):
+            own = np.frombuffer(b"".join(map(table.__getitem__, i[self.kept[owner]].tolist())), np.uint8)
+            self.kept[byte_owner[own != text]] = False
+        ids = [i[self.kept[o]] for i, o in zip(ids, owners)]
+        ends = [np.cumsum(x[self.kept[o]]) for x, o in zip(lengths, owners)]
+        counts = [c * self.kept for c in counts]
+        until = [np.cumsum(c)[self.kept] for c in counts]
+        groups = shared_groups(*ends, until[0] - counts[0][self.kept], until[0], until[1] - counts[1][self.kept], until[1])
+        inside = np.repeat(np.arange(n), counts[0])[groups[:, 0]]
+        self.written = self._write(ids, groups, inside, n)
+        # Every distinct id of one side of a group is linked with every one of the other.
+        members = [np.repeat(np.arange(len(groups)), groups[:, k + 1] - groups[:, k]) for k in (0, 2)]
+        (a_counts, _, a_ids, a_times), (b_counts, b_starts, b_ids, b_times) = (_distinct(m, i, len(groups)) for m, i in zip(members, ids))
+        group = np.repeat(np.arange(len(groups)), a_counts)
+        other = _spread(b_starts[group], b_counts[group])
+        self.pairs = np.repeat(a_ids, b_counts[group]) << 32 | b_ids[other]
+        self.times = np.repeat(a_times, b_counts[group]) * b_times[other]
+        owner = np.repeat(inside[group], b_counts[group])
+        self.counts = np.bincount(owner, minlength=n)
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.sizes = np.stack([*counts, np.bincount(inside, minlength=n), np.bincount(owner, self.times, n).astype(np.int64)], 1)
+
+    @staticmethod
+    def _write(ids: list[np.ndarray], groups: np.ndarray, inside: np.ndarray, n: int) -> list[str]:
+        a, b = groups[:, 1] - groups[:, 0], groups[:, 3] - groups[:, 2]
+        texts, marks = np.empty(a.sum() + b.sum(), np.int64), np.zeros(a.sum() + b.sum(), np.int64)
+        ends = np.cumsum(a + b)
+        texts[_spread(ends - a - b, a)], texts[_spread(ends - b, b)] = ids
+        marks[ends - b - 1], marks[ends - 1] = 1, 2
+        parts = list(map("".join, zip(map(str, texts.tolist()), map(",|;".__getitem__, marks.tolist()))))
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(inside, a + b, n).astype(np.int64))]).tolist()
+        return ["".join(parts[i:j]) for i, j in zip(bounds, bounds[1:])]
 
 
 class Aligner:
-    """Aligns words by a byte-level tokenizer and one that writes pieces, and remembers them."""
+    """Aligns words by a byte-level tokenizer and one that writes pieces."""
 
     def __init__(self, byte_tokenizer: str, piece_tokenizer: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -109,25 +156,16 @@ class Aligner:
         self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
                              for i, p in enumerate(pieces)]
         self.blank = self.second.piece_to_id("▁")
-        self.known: dict[str, Word] = {}
-
-    def words(self, texts: list[str]) -> dict[str, Word]:
-        """The alignment of every word of ``texts``, each with the blank before it."""
-        wanted = set(texts)
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = [w for w in wanted if w not in self.known]
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
+
+    def align(self, words: list[str]) -> Aligned:
+        """The alignment of ``words``, each with the blank before it."""
+        first, second = [], []
+        for at in range(0, len(words), 10_000):
+            part = words[at:at + 10_000]
+            first += [found.ids for found in self.first.encode_batch_fast(part, add_special_tokens=False)]
             # The piece tokenizer puts a blank before every text itself, but for an empty one.
-            for word, a, b in zip(part, self.first.encode_batch_fast(part, add_special_tokens=False),
-                                  self.second.encode([w[1:] for w in part], num_threads=1)):
-                self.known[word] = Word(a.ids, b or [self.blank], self.first_bytes, self.second_bytes)
-        found = {w: self.known[w] for w in wanted}
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED:
-                del self.known[word]
-        return found
+            second += [ids or [self.blank] for ids in self.second.encode([word[1:] for word in part], num_threads=1)]
+        return Aligned(words, [first, second], [self.first_bytes, self.second_bytes])
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
@@ -144,6 +182,21 @@ def _divide(text: str | None) -> list[str]:
     return BETWEEN_WORDS.split(" " + text) if text else []
 
 
+class _Texts:
+    """Some texts as uses of their distinct words, all aligned."""
+
+    def __init__(self, texts: list[list[str]], aligner: Aligner):
+        number: dict[str, int] = {}
+        self.uses = [[number.setdefault(word, len(number)) for word in words] for words in texts]
+        self.words = aligner.align([*number])
+        lost = set(np.flatnonzero(~self.words.kept).tolist())
+        if lost:
+            self.uses = [uses if lost.isdisjoint(uses) else [] for uses in self.uses]
+
+    def written(self) -> list[str]:
+        return ["".join(map(self.words.written.__getitem__, uses))[:-1] for uses in self.uses]
+
+
 def token_groups(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -> DataFrame:
     """``doc_id`` and ``groups``: per group, the ids of both tokenizers, as ``1,2|3;4|5,6``.
 
@@ -152,63 +205,40 @@ def token_groups(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) ->
     ship_package(docs.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align = _aligner(byte_tokenizer, piece_tokenizer)
         for batch in batches:
-            groups = []
-            for text in batch["text"].to_pylist():
-                words = _divide(text)
-                known = align.words(words)
-                groups.append(";".join(known[w].groups for w in words) if _kept(words, known) else "")
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(groups, pa.string())], ["doc_id", "groups"])
+            texts = _Texts([_divide(text) for text in batch["text"].to_pylist()], _aligner(byte_tokenizer, piece_tokenizer))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts.written(), pa.string())], ["doc_id", "groups"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(write, "doc_id long, groups string")
 
 
-def _kept(words: list[str], known: dict[str, Word]) -> bool:
-    """Whether both tokenizers keep every byte of a text, so that their tokens have places in it."""
-    return bool(words) and all(known[w].bytes[0] == known[w].bytes[1] == w.encode() for w in set(words))
-
-
 DOCUMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
 
-def _counted(chunk: int, ids: list[int | None], texts: list[list[str]], align: Aligner) -> pa.RecordBatch:
+def _counted(chunk: int, ids: list[int | None], divided: list[list[str]], aligner: Aligner) -> pa.RecordBatch:
     """One row per document with its links as places in the list of all id pairs linked in these documents.
 
     The first row also carries that list and how many of the documents link each pair.
     """
-    known = align.words([w for words in texts for w in words])
-    number = {word: k for k, word in enumerate(known)}
-    kept = [_kept(words, known) for words in texts]
-    rows, hashes = [], []
-    for words, whole in zip(texts, kept):
-        sizes = np.array([known[w].sizes for w in words] if whole else [(0, 0, 0, 0)]).sum(axis=0)
-        rows.append(sizes.tolist())
-        hashes.append(hashlib.sha256(";".join(known[w].groups for w in words).encode()).hexdigest() if whole else "")
-    own = [np.fromiter(map(number.__getitem__, words), np.int64, len(words)) if whole else np.empty(0, np.int64)
-           for words, whole in zip(texts, kept)]
-    owner = np.repeat(np.arange(len(texts)), [len(o) for o in own])
-    uses, often = np.unique(owner * max(len(number), 1) + np.concatenate([*own, np.empty(0, np.int64)]), return_counts=True)
-    owner, word = np.divmod(uses, max(len(number), 1))
-    links = [known[w].pairs if hasattr(known[w], "pairs") else np.empty(0, np.int64) for w in number]
-    times = [known[w].times if hasattr(known[w], "pairs") else np.empty(0, np.int64) for w in number]
-    pairs, places = np.unique(np.concatenate([*links, np.empty(0, np.int64)]), return_inverse=True)
+    texts = _Texts(divided, aligner)
+    words, n = texts.words, len(ids)
+    hashes = [hashlib.sha256(groups.encode()).hexdigest() if groups else "" for groups in texts.written()]
+    used = np.fromiter(map(len, texts.uses), np.int64, n)
+    word = np.fromiter(chain.from_iterable(texts.uses), np.int64, used.sum())
+    _, _, word, often = _distinct(np.repeat(np.arange(n), used), word, n)
+    owner = np.repeat(np.arange(n), [len(set(uses)) for uses in texts.uses])
+    sizes = np.stack([np.bincount(owner, column[word] * often, n) for column in words.sizes.T], 1).astype(np.int64)
     # From words to their links: one row for each link of each word that a document uses.
-    counts = np.array([len(x) for x in links] + [0])[word]
-    starts = np.concatenate([[0], np.cumsum([len(x) for x in links])])[word]
-    at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(starts, counts)
-    weights = np.concatenate([*times, np.empty(0, np.int64)])[at] * np.repeat(often, counts)
-    keys, where = np.unique(np.repeat(owner, counts) * max(len(pairs), 1) + places[at], return_inverse=True)
-    totals = np.bincount(where, weights, len(keys)).astype("<i8")
-    owner, slots = np.divmod(keys, max(len(pairs), 1))
-    bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
-    cut = lambda values, kind: [values[i:j].astype(kind).tobytes() for i, j in zip(bounds, bounds[1:])]
-    first = lambda values: pa.array([values.tobytes()] + [None] * (len(texts) - 1), pa.binary())
-    n = np.array(rows, np.int64).reshape(-1, 4)
+    pairs, places = np.unique(words.pairs, return_inverse=True)
+    at = _spread(words.starts[word], words.counts[word])
+    keys, where = np.unique(np.repeat(owner, words.counts[word]) << 32 | places[at], return_inverse=True)
+    totals = np.bincount(where, words.times[at] * np.repeat(often, words.counts[word]), len(keys))
+    slots, bounds = keys & 0xFFFFFFFF, np.searchsorted(keys >> 32, np.arange(n + 1))
+    cut = lambda values: pa.array([values[i:j].tobytes() for i, j in zip(bounds, bounds[1:])], pa.binary())
+    first = lambda values: pa.array([values.tobytes()] + [None] * (n - 1), pa.binary())
     return pa.RecordBatch.from_arrays(
-        [pa.array([chunk] * len(texts), pa.int64()), pa.array(ids, pa.int64()), *(pa.array(n[:, k]) for k in range(4)),
-         pa.array(hashes, pa.string()), pa.array(cut(slots, "<i4"), pa.binary()), pa.array(cut(totals, "<i8"), pa.binary()),
-         first(pairs), first(np.bincount(slots, minlength=len(pairs)).astype("<i8"))],
+        [pa.array([chunk] * n, pa.int64()), pa.array(ids, pa.int64()), *map(pa.array, sizes.T.copy()), pa.array(hashes, pa.string()),
+         cut(slots.astype("<i4")), cut(totals.astype("<i8")), first(pairs), first(np.bincount(slots, minlength=len(pairs)).astype("<i8"))],
         ["chunk", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "slots", "times", "pairs", "documents"])
 
 

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -71,9 +72,10 @@ def test_shared_groups_are_the_smallest():
         n = rng.randrange(1, 40)
         first, second = (sorted({*rng.sample(range(1, n + 1), rng.randrange(1, n + 1)), n}) for _ in range(2))
         shared = sorted({*first} & {*second})
-        groups = token_alignment.shared_groups(first, second)
+        bounds = [np.array([x]) for x in (0, len(first), 0, len(second))]
+        groups = token_alignment.shared_groups(np.array(first), np.array(second), *bounds).tolist()
         assert [first[b - 1] for _, b, _, _ in groups] == [second[d - 1] for *_, d in groups] == shared
-        assert [g[::2] for g in groups] == [(0, 0), *(g[1::2] for g in groups[:-1])]
+        assert [g[::2] for g in groups] == [[0, 0], *(g[1::2] for g in groups[:-1])]
 
 
 def test_no_documents(no_docs):
