@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewatch.operators import anomalies, backtest, conform, explore, reports, risk, scorecard, timeseries
+from casewatch.operators import (anomalies, backtest, conform, explore, history, incidence, outbreaks, reconcile, reports, risk,
+                                 scorecard, timeseries)
 from casewatch.plans import evaluate, refresh
 from casewatch.session import scratch_path
 from casewatch.sources import csv
@@ -331,3 +332,25 @@ def forecast_error_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def facility_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies.facility_outliers(_facts(spark, tables_dir))
+
+
+# Revisions, outbreaks and rates ----------------------------------------------------------
+
+def case_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.case_revision_history(_raw(spark, tables_dir))
+
+
+def nowcast_monthly_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.nowcast_monthly_cases(_raw(spark, tables_dir))
+
+
+def outbreak_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outbreaks.outbreak_episodes(_facts(spark, tables_dir))
+
+
+def reconciled_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.reconciled_forecasts(_facts(spark, tables_dir))
+
+
+def district_incidence_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidence.district_incidence_rates(_facts(spark, tables_dir), read_table(spark, tables_dir, "district_population"))

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("case_counts", "districts", "model_scores", "stationarity_tests", "risk_assessments")
+TABLES = ("case_counts", "districts", "model_scores", "stationarity_tests", "risk_assessments", "district_population")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
