@@ -9,29 +9,35 @@ Rejected reports are stored per batch, so a rerun replaces its own
 quarantine rows instead of adding more.
 
 Surviving a stop part-way: the merged partitions are first written in full to a
-staging table beside the fact table, then the batch is marked staged, and only
+staging table of their own beside the fact table, then marked staged, and only
 then are partitions of the fact table replaced. Replacing one deletes the old
 folder before moving the new one in, so a stop in that step can leave a year
-missing; a rerun that finds the batch marked staged copies from the staging
-table again. In any other state the fact table is whole, and the rerun merges anew.
+missing. Every merge therefore starts by copying whatever an earlier one left
+staged, and then merges its own batch anew. Which batch was stopped does not matter, so
+batch numbers may start again, as they do when a stream gets a new checkpoint.
+Merges into one table run one after another.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from casewatch.functions.schemas import flat_schema
 from casewatch.operators.conform import GRAIN, latest_per_grain, quarantine_case_reports, valid_reports
 from casewatch.plans.ingest import read_facts, write_facts
 
+MARK = flat_schema("merge string, state string")
+
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.parquet(path).schema
+        return bool(spark.read.parquet(path).columns)
     except AnalysisException:
         return False
-    return True
 
 
 def _merge_folder(facts_path: str) -> str:
@@ -39,41 +45,63 @@ def _merge_folder(facts_path: str) -> str:
     return f"{facts_path.rstrip('/')}-merge"
 
 
-def _mark(spark: SparkSession, path: str, state: str) -> None:
-    spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").parquet(path)
+def _mark(spark: SparkSession, facts_path: str, merge: str, state: str) -> None:
+    """Note that a merge reached a state; notes are only added, so none can be lost half way."""
+    spark.createDataFrame([(merge, state)], MARK).coalesce(1).write.mode("append").parquet(f"{_merge_folder(facts_path)}/progress")
+
+
+def _unfinished(spark: SparkSession, facts_path: str) -> list[str]:
+    """Merges that staged their partitions but did not note that the fact table has them: one at most."""
+    path = f"{_merge_folder(facts_path)}/progress"
+    if not _table_exists(spark, path):
+        return []
+    marks = spark.read.schema(MARK).parquet(path).groupBy("merge").agg(F.collect_set("state").alias("states"))
+    return [r.merge for r in marks.where(F.array_contains("states", "staged") & ~F.array_contains("states", "copied")).collect()]
 
 
-def _is_staged(spark: SparkSession, path: str) -> bool:
-    """Whether the batch stopped after staging; a mark that was never finished counts as none."""
-    return _table_exists(spark, path) and [r.state for r in spark.read.parquet(path).collect()] == ["staged"]
+def _copy(spark: SparkSession, facts_path: str, merge: str) -> None:
+    """Replace the years of the fact table that a merge has staged."""
+    write_facts(read_facts(spark, f"{_merge_folder(facts_path)}/staged/{merge}"), facts_path, mode="dynamic")
+    _mark(spark, facts_path, merge, "copied")
 
 
-def stage_merge(spark: SparkSession, incoming: DataFrame, facts_path: str, staging: str) -> None:
-    """Write the touched years, merged with the batch's valid reports, to the staging table."""
+def finish_merges(spark: SparkSession, facts_path: str) -> None:
+    """Complete a merge that stopped while it replaced partitions of the fact table."""
+    for merge in _unfinished(spark, facts_path):
+        _copy(spark, facts_path, merge)
+
+
+def stage_merge(spark: SparkSession, incoming: DataFrame, facts_path: str, staging: str) -> bool:
+    """Write the touched years, merged with the batch's valid reports, to the staging table.
+
+    Returns whether the batch has any valid report; without one there is nothing to stage.
+    """
     columns = [*GRAIN, "received_at", "report_id", "cases", "is_anomaly"]
     # A few years at most; as literals they keep the scan to those partitions.
     years = [r.year for r in incoming.select(F.year("month").alias("year")).distinct().collect()]
-    stored = read_facts(spark, facts_path).where(F.col("year").isin(years))
-    latest_per_grain(stored.select(*columns).unionByName(incoming.select(*columns))).write.mode("overwrite").parquet(staging)
+    if not years:
+        return False
+    reports = incoming.select(*columns)
+    if _table_exists(spark, facts_path):
+        reports = read_facts(spark, facts_path).where(F.col("year").isin(years)).select(*columns).unionByName(reports)
+    write_facts(latest_per_grain(reports), staging)
+    return True
 
 
 def merge_reports(spark: SparkSession, batch: DataFrame, facts_path: str, quarantine_path: str,
                   batch_id: int) -> None:
-    """Merge one batch of raw reports into the fact table and record its rejected reports."""
-    folder = _merge_folder(facts_path)
-    staging, mark = f"{folder}/staged/batch_id={int(batch_id)}", f"{folder}/progress/batch_id={int(batch_id)}"
-    incoming = valid_reports(batch)
-    if not _table_exists(spark, facts_path):
-        write_facts(latest_per_grain(incoming), facts_path)
-    else:
-        if not _is_staged(spark, mark):
-            stage_merge(spark, incoming, facts_path, staging)
-            _mark(spark, mark, "staged")
-        write_facts(read_facts(spark, staging), facts_path, mode="dynamic")
+    """Merge one batch of raw reports into the fact table and record its rejected reports.
+
+    ``batch_id`` names the batch in the quarantine table, where a repeated batch replaces its own rows.
+    """
+    finish_merges(spark, facts_path)
+    merge = uuid.uuid4().hex
+    if stage_merge(spark, valid_reports(batch), facts_path, f"{_merge_folder(facts_path)}/staged/{merge}"):
+        _mark(spark, facts_path, merge, "staged")
+        _copy(spark, facts_path, merge)
     rejected = quarantine_case_reports(batch).withColumn("batch_id", F.lit(int(batch_id)))
     (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(quarantine_path))
-    _mark(spark, mark, "merged")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

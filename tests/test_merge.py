@@ -9,6 +9,7 @@ from casewatch.operators import conform
 from casewatch.plans import upsert
 from casewatch.plans.ingest import read_facts, write_facts
 from casewatch.sources.tables import read_table
+from casewatch.streaming import reports as streams
 
 
 def _sorted(df):
@@ -38,12 +39,10 @@ def test_batches_replays_and_resume(spark, odd_dir, tmp_path):
     upsert.merge_reports(spark, b1, facts_path, quarantine_path, 1)
     upsert.merge_reports(spark, b2, facts_path, quarantine_path, 2)
     upsert.merge_reports(spark, b1, facts_path, quarantine_path, 1)  # replay of an older batch
-    # batch 3 stops after staging
-    folder = upsert._merge_folder(facts_path)
+    # batch 3 stops after staging, while partitions are being replaced: the touched years are gone
     touched = conform.valid_reports(b3).select(F.year("month").alias("year")).distinct()
-    upsert.stage_merge(spark, conform.valid_reports(b3), facts_path, f"{folder}/staged/batch_id=3")
-    upsert._mark(spark, f"{folder}/progress/batch_id=3", "staged")
-    # ... and the stop hit while partitions were being replaced: the touched years are gone
+    upsert.stage_merge(spark, conform.valid_reports(b3), facts_path, f"{upsert._merge_folder(facts_path)}/staged/stopped")
+    upsert._mark(spark, facts_path, "stopped", "staged")
     survivors = read_facts(spark, facts_path).join(touched, "year", "left_anti").checkpoint(eager=True)
     write_facts(survivors, facts_path)
     upsert.merge_reports(spark, b3, facts_path, quarantine_path, 3)  # the restart
@@ -59,7 +58,7 @@ class Stopped(Exception):
 
 
 @pytest.mark.parametrize("applied_before", [False, True])
-@pytest.mark.parametrize("step", ["stage_merge", "_mark", "write_facts"])
+@pytest.mark.parametrize("step", ["stage_merge", "_mark", "_copy"])
 def test_a_stop_at_any_step_loses_nothing(spark, odd_dir, tmp_path, monkeypatch, applied_before, step):
     """A first and a repeated run stop in each step, half done, and are started again."""
     raw = read_table(spark, odd_dir, "case_counts")
@@ -72,7 +71,7 @@ def test_a_stop_at_any_step_loses_nothing(spark, odd_dir, tmp_path, monkeypatch,
     def half_done(*args, **kwargs):
         if step == "stage_merge":  # some staged files exist, but not all
             read_facts(spark, facts_path).limit(5).write.mode("overwrite").parquet(args[3])
-        elif step == "write_facts":  # a year has been deleted and not yet replaced
+        elif step == "_copy":  # a year has been deleted and not yet replaced
             rest = read_facts(spark, facts_path).where("year <> 2024").checkpoint(eager=True)
             write_facts(rest, facts_path)
         raise Stopped
@@ -83,3 +82,36 @@ def test_a_stop_at_any_step_loses_nothing(spark, odd_dir, tmp_path, monkeypatch,
             upsert.merge_reports(spark, late, facts_path, quarantine_path, 7)
     upsert.merge_reports(spark, late, facts_path, quarantine_path, 7)
     assert _sorted(read_facts(spark, facts_path)) == _sorted(conform.conform_cases(raw))
+
+
+@pytest.mark.parametrize("next_number", [1, 2])
+def test_a_stopped_merge_is_finished_by_any_later_one(spark, odd_dir, tmp_path, monkeypatch, next_number):
+    """A merge stops while partitions are replaced; another batch follows, as after a new checkpoint or from another stream."""
+    raw = read_table(spark, odd_dir, "case_counts")
+    base, first, second = _split(raw, [0.6, 0.8])
+    facts_path, quarantine_path = str(tmp_path / "facts"), str(tmp_path / "quarantine")
+    write_facts(conform.conform_cases(base), facts_path)
+
+    def half_done(spark, path, merge):
+        write_facts(read_facts(spark, path).where("year <> 2024").checkpoint(eager=True), path)
+        raise Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, "_copy", half_done)
+        with pytest.raises(Stopped):
+            upsert.merge_reports(spark, first, facts_path, quarantine_path, 1)
+    upsert.merge_reports(spark, second, facts_path, quarantine_path, next_number)
+    assert _sorted(read_facts(spark, facts_path)) == _sorted(conform.conform_cases(raw))
+
+
+def test_a_first_batch_of_invalid_reports_only(spark, odd_dir, tmp_path):
+    raw = read_table(spark, odd_dir, "case_counts")
+    invalid = raw.join(conform.quarantine_case_reports(raw).select("report_id"), "report_id", "left_semi")
+    facts_path, quarantine_path = str(tmp_path / "facts"), str(tmp_path / "quarantine")
+    upsert.merge_reports(spark, invalid, facts_path, quarantine_path, 0)
+    streams.refresh_monthly_trend(spark, invalid, facts_path, str(tmp_path / "trend"))
+    streams.refresh_anomaly_flags(spark, invalid, facts_path, str(tmp_path / "flags"))
+    assert read_facts(spark, facts_path).count() == 0
+    upsert.merge_reports(spark, raw, facts_path, quarantine_path, 1)
+    assert _sorted(read_facts(spark, facts_path)) == _sorted(conform.conform_cases(raw))
+    assert upsert.read_quarantine(spark, quarantine_path).count() == invalid.select("report_id").distinct().count()
