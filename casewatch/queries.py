@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.operators import (anomalies, backtest, conform, explore, history, incidence, outbreaks, reconcile, reports, risk,
                                  scorecard, timeseries)
-from casewatch.plans import evaluate, refresh
+from casewatch.plans import evaluate, publish, refresh
 from casewatch.session import scratch_path
 from casewatch.sources import csv
 from casewatch.sources.tables import read_table
@@ -354,3 +354,12 @@ def reconciled_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def district_incidence_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidence.district_incidence_rates(_facts(spark, tables_dir), read_table(spark, tables_dir, "district_population"))
+
+
+# Files for the dashboard -----------------------------------------------------------------
+
+def publish_dashboard_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = scratch_path(spark, "dashboard")
+    publish.publish_dashboard_files(_facts(spark, tables_dir), _current_risk(spark, tables_dir), read_table(spark, tables_dir, "model_scores"),
+                                    read_table(spark, tables_dir, "stationarity_tests"), folder)
+    return publish.profile_dashboard_files(spark, folder)

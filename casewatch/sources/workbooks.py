@@ -108,10 +108,13 @@ def _cell_value(text: Column, kind: Column, target) -> Column:
     return text.try_cast(target)
 
 
-def read_workbooks(spark: SparkSession, folder: str, schema: StructType,
-                   pattern: str = "*.xlsx") -> DataFrame:
+def read_workbooks(spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.xlsx",
+                   headings: dict[str, str] | None = None, file_column: str | None = None,
+                   place_column: str | None = None) -> DataFrame:
     """Rows of the first sheet of every workbook in ``folder``, typed by the header names.
 
+    ``headings`` maps delivered headings to the schema's names. ``file_column`` takes the
+    workbook's name and ``place_column`` the row's place below the header, from 1.
     Strings may be shared or inline; numbers, dates and date-times are
     numeric cells (dates as serial days); booleans are boolean cells; an
     absent cell is null. Text is kept exactly, white space included.
@@ -142,11 +145,18 @@ def read_workbooks(spark: SparkSession, folder: str, schema: StructType,
         .when(F.col("has_v"), _xml_text(F.col("v"))).alias("text"))
     header = resolved.where(F.col("row") == 1).select(
         "path", "col", F.lower(F.trim(F.col("text"))).alias("name"))
+    if headings:
+        known = {heading.lower(): name.lower() for heading, name in headings.items()}
+        header = header.replace(known, subset="name")
     body = resolved.where(F.col("row") > 1).join(header, ["path", "col"])
     records = body.groupBy("path", "row").agg(
         F.map_from_entries(F.collect_list(F.struct("name", F.struct("text", "kind")))).alias("cells"))
     cols = []
+    given = {file_column: F.element_at(F.split("path", "/"), -1), place_column: F.col("row") - 1}
     for field in schema.fields:
+        if field.name in given:
+            cols.append(given[field.name].cast(field.dataType).alias(field.name))
+            continue
         cell = F.col("cells")[field.name.lower()]
         cols.append(_cell_value(cell["text"], cell["kind"], field.dataType).alias(field.name))
     return records.select(*cols)
