@@ -13,9 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewatch.operators import (anomalies, backtest, conform, explore, history, incidence, outbreaks, reconcile, reports, risk,
+from casewatch.operators import (anomalies, backtest, conform, explore, history, incidence, level_shifts as shifts, outbreaks, reconcile, reports, risk,
                                  scorecard, timeseries)
-from casewatch.plans import evaluate, publish, refresh
+from casewatch.plans import activity, evaluate, publish, refresh
 from casewatch.session import scratch_path
 from casewatch.sources import csv
 from casewatch.sources.tables import read_table
@@ -356,6 +356,16 @@ def district_incidence_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidence.district_incidence_rates(_facts(spark, tables_dir), read_table(spark, tables_dir, "district_population"))
 
 
+def level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shifts.level_shifts(_facts(spark, tables_dir))
+
+
+def active_facilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    summaries = scratch_path(spark, "activity")
+    activity.store_activity(_facts(spark, tables_dir), summaries)
+    return activity.active_facilities(spark, summaries)
+
+
 # Files for the dashboard -----------------------------------------------------------------
 
 def publish_dashboard_files(spark: SparkSession, tables_dir: str) -> DataFrame:
