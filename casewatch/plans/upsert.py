@@ -30,6 +30,8 @@ from casewatch.functions.schemas import flat_schema
 from casewatch.operators.conform import GRAIN, latest_per_grain, quarantine_case_reports, valid_reports
 from casewatch.plans.ingest import read_facts, write_facts
 
+#: Starts the names of merges that stage the whole fact table.
+WHOLE = "whole-"
 MARK = flat_schema("merge string, state string")
 
 
@@ -60,8 +62,9 @@ def _unfinished(spark: SparkSession, facts_path: str) -> list[str]:
 
 
 def _copy(spark: SparkSession, facts_path: str, merge: str) -> None:
-    """Replace the years of the fact table that a merge has staged."""
-    write_facts(read_facts(spark, f"{_merge_folder(facts_path)}/staged/{merge}"), facts_path, mode="dynamic")
+    """Replace the years of the fact table that a merge has staged, or all of it if the merge staged all."""
+    mode = "static" if merge.startswith(WHOLE) else "dynamic"
+    write_facts(read_facts(spark, f"{_merge_folder(facts_path)}/staged/{merge}"), facts_path, mode)
     _mark(spark, facts_path, merge, "copied")
 
 
@@ -71,6 +74,12 @@ def finish_merges(spark: SparkSession, facts_path: str) -> None:
         _copy(spark, facts_path, merge)
 
 
+def withdrawn_reports(spark: SparkSession, facts_path: str) -> DataFrame:
+    """The ids of all reports withdrawn from the fact table."""
+    path, schema = f"{_merge_folder(facts_path)}/withdrawn", flat_schema("report_id bigint")
+    return spark.read.schema(schema).parquet(path).distinct() if _table_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def stage_merge(spark: SparkSession, incoming: DataFrame, facts_path: str, staging: str) -> bool:
     """Write the touched years, merged with the batch's valid reports, to the staging table.
 
@@ -92,11 +101,13 @@ def merge_reports(spark: SparkSession, batch: DataFrame, facts_path: str, quaran
                   batch_id: int) -> None:
     """Merge one batch of raw reports into the fact table and record its rejected reports.
 
+    Copies of withdrawn reports (``plans.withdraw``) are left out.
     ``batch_id`` names the batch in the quarantine table, where a repeated batch replaces its own rows.
     """
     finish_merges(spark, facts_path)
     merge = uuid.uuid4().hex
-    if stage_merge(spark, valid_reports(batch), facts_path, f"{_merge_folder(facts_path)}/staged/{merge}"):
+    incoming = valid_reports(batch).join(withdrawn_reports(spark, facts_path), "report_id", "left_anti")
+    if stage_merge(spark, incoming, facts_path, f"{_merge_folder(facts_path)}/staged/{merge}"):
         _mark(spark, facts_path, merge, "staged")
         _copy(spark, facts_path, merge)
     rejected = quarantine_case_reports(batch).withColumn("batch_id", F.lit(int(batch_id)))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewatch.operators import (anomalies, backtest, conform, explore, history, incidence, level_shifts as shifts, outbreaks, reconcile, reports, risk,
+from casewatch.operators import (anomalies, backtest, comparisons, conform, explore, history, incidence, level_shifts as shifts, outbreaks, reconcile, reports, risk,
                                  scorecard, timeseries)
 from casewatch.plans import activity, evaluate, publish, refresh
 from casewatch.session import scratch_path
@@ -366,6 +366,22 @@ def active_facilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.active_facilities(spark, summaries)
 
 
+def like_for_like_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.like_for_like_change(_facts(spark, tables_dir))
+
+
+def facility_outliers_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.facility_outliers_exact(_facts(spark, tables_dir))
+
+
+def model_track_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.model_track_record(read_table(spark, tables_dir, "model_scores"))
+
+
+def risk_tier_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.risk_tier_changes(read_table(spark, tables_dir, "risk_assessments"))
+
+
 # Files for the dashboard -----------------------------------------------------------------
 
 def publish_dashboard_files(spark: SparkSession, tables_dir: str) -> DataFrame:
