@@ -3,8 +3,9 @@
 Texts count as equal when they are identical once white space is removed. The
 rows are dealt into ranges of their content by sampled splitters, each range is
 sorted so that equal contents lie side by side, and neighbours are compared in
-full. The splitters also divide by id, so a content that a third of all rows
-share spreads over many tasks, each of which hands on a single row for it.
+full. Contents are shuffled this once. The splitters also divide into pieces by id, so a content
+that a third of all rows share spreads over many tasks. Each hands on a single row for it,
+and these few rows are merged by the content's SHA-256 and length, without the text.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from casewatch.llm.common import documents
 SPACE = r"[\x20\x09-\x0D]+"
 #: Characters of a content that place it in a range; keeps the sampled splitters small.
 SPLITTER_CHARS = 64
+#: Pieces into which the splitters can divide the rows of one content.
+PIECES = 64
 
 
 def _content(text: Column) -> Column:
@@ -33,10 +36,13 @@ def content_groups(docs: DataFrame) -> DataFrame:
     dealt = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.length(F.coalesce("text", F.lit(""))).alias("n_chars"),
         _content(F.col("text")).alias("content"),
-    ).repartitionByRange(F.substring("content", 1, SPLITTER_CHARS), "doc_id")
+    ).withColumn("prefix", F.substring("content", 1, SPLITTER_CHARS)).withColumn(
+        "piece", F.pmod(F.xxhash64("doc_id"), F.lit(PIECES))).repartitionByRange("prefix", "piece")
     order = F.struct((-F.col("n_chars")).alias("less"), F.col("doc_id").isNull().alias("unnamed"), "doc_id")
-    groups = (dealt.groupBy("content").agg(F.min(order).alias("stays"), F.count("*").alias("group_size"))
-              .select(F.sha2("content", 256).alias("text_sha256"), "stays", "group_size"))
+    # Rows of one prefix and piece already lie together, so this sorts and compares without another shuffle.
+    found = dealt.groupBy("prefix", "piece", "content").agg(F.min(order).alias("stays"), F.count("*").alias("n")).select(
+        F.sha2("content", 256).alias("text_sha256"), F.length("content").alias("length"), "stays", "n")
+    groups = found.groupBy("text_sha256", "length").agg(F.min("stays").alias("stays"), F.sum("n").alias("group_size")).drop("length")
     rows = dealt.select("doc_id", order.alias("own"), F.sha2("content", 256).alias("text_sha256"))
     return rows.join(groups, "text_sha256").select(
         "doc_id", F.col("stays.doc_id").alias("keep_id"), "group_size", F.col("own").eqNullSafe(F.col("stays")).alias("kept"), "text_sha256")
