@@ -13,8 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewatch.operators import (anomalies, backtest, comparisons, conform, explore, history, incidence, level_shifts as shifts, outbreaks, reconcile, reports, risk,
-                                 scorecard, timeseries)
+from casewatch.operators import (anomalies, backtest, comparisons, conform, explore, history, incidence, level_shifts as shifts,
+                                 outbreak_scan as scan, outbreaks, reconcile, reports, risk, scorecard, timeseries)
 from casewatch.plans import activity, evaluate, publish, refresh
 from casewatch.session import scratch_path
 from casewatch.sources import csv
@@ -348,6 +348,10 @@ def outbreak_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outbreaks.outbreak_episodes(_facts(spark, tables_dir))
 
 
+def outbreak_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scan.outbreak_scan(_facts(spark, tables_dir))
+
+
 def reconciled_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.reconciled_forecasts(_facts(spark, tables_dir))
 
