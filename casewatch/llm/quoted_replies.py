@@ -10,7 +10,7 @@ Replies that quote only parts of messages are linked by their separate passages.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.llm.common import stored
@@ -37,12 +37,29 @@ def separate_hashes(lines: Column) -> Column:
     return F.when(F.size(parts) > 1, F.array_distinct(F.array_compact(F.transform(parts, lambda part: passage_hash(part)))))
 
 
+def latest_before(said: DataFrame, asked: DataFrame) -> DataFrame:
+    """For each row of ``asked`` the latest message of ``said`` with its ``hash`` that came before it, as ``origin``.
+
+    Both have ``hash`` and ``message_id``; rows without such a message are left out.
+    Messages are divided into ranges of ids, and each range looks for its own latest
+    messages first, so a greeting that everybody writes is spread over all ranges.
+    """
+    said = said.select("hash", "message_id", F.col("message_id").alias("said"))
+    rows = stored(said.unionByName(asked.select("hash", "message_id", F.lit(None).cast("long").alias("said")))
+                  .repartitionByRange("message_id").withColumn("range", F.spark_partition_id()), "passages")
+    ranges = rows.groupBy("hash", "range").agg(F.max("said").alias("latest")).select("hash", "range", F.max("latest").over(
+        Window.partitionBy("hash").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)).alias("before_range"))
+    inside = F.max("said").over(Window.partitionBy("hash", "range").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1))
+    return (rows.withColumn("inside", inside).where("said is null").join(ranges, ["hash", "range"])
+            .select("hash", "message_id", F.coalesce("inside", "before_range").alias("origin")).where("origin is not null"))
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """Each message's own words (``text``) and the message it answers (``reply_to``).
 
     ``messages`` has ``message_id``, rising with time, and ``text``. Of several
-    messages with the quoted words the earliest is taken, and only one before the
-    reply, so links never form a circle. Quotes of unknown messages link to nothing.
+    messages with the quoted words the latest before the reply is taken, so links never
+    form a circle. Quotes of unknown messages link to nothing.
     A reply that quotes no message in full answers the one with its most telling passage.
     """
     text = F.coalesce("text", F.lit(""))
@@ -56,23 +73,20 @@ def reply_links(messages: DataFrame) -> DataFrame:
                 passage_hash(joined("level1")).alias("quoted"), passage_hash(joined("level1"), joined("level2")).alias("quoted_thread"),
                 separate_hashes(F.col("level0")).alias("own_parts"), separate_hashes(F.col("level1")).alias("quoted_parts")),
         "messages")
-    linked = parts
-    for own, quoted in (("own_thread", "quoted_thread"), ("own", "quoted")):
-        # One origin per passage, however many messages repeat it.
-        origins = parts.where(F.col(own).isNotNull()).groupBy(F.col(own).alias("hash")).agg(F.min("message_id").alias(f"by_{own}"))
-        linked = linked.join(origins, F.col(quoted) == F.col("hash"), "left").drop("hash")
-    earlier = lambda c: F.when(F.col(c) < F.col("message_id"), F.col(c))
-    reply_to = F.coalesce(earlier("by_own_thread"), earlier("by_own"))
-    links = stored(linked.select("message_id", "text", reply_to.alias("reply_to"), F.when(
-        reply_to.isNull() & F.col("quoted").isNotNull(), F.coalesce("quoted_parts", F.array("quoted"))).alias("open")), "replies")
+    # A message found by its whole thread, whose mark makes the hash longer, goes before one found by its own words alone.
+    whole = lambda own, thread: parts.select("message_id", F.explode(F.array(
+        F.col(own), F.concat(F.lit("thread "), F.col(thread)))).alias("hash")).where("hash is not null")
+    answered = (latest_before(whole("own", "own_thread"), whole("quoted", "quoted_thread")).groupBy("message_id")
+                .agg(F.max_by("origin", F.length("hash")).alias("reply_to")))
+    links = stored(parts.join(answered, "message_id", "left").select("message_id", "text", "reply_to", F.when(
+        F.col("reply_to").isNull() & F.col("quoted").isNotNull(), F.coalesce("quoted_parts", F.array("quoted"))).alias("open")), "replies")
     asked = links.where("open is not null").select("message_id", F.explode("open").alias("hash"))
     if asked.isEmpty():
         return links.drop("open")
-    origins = (parts.where("own is not null").select("message_id", F.explode(F.coalesce("own_parts", F.array("own"))).alias("hash"))
-               .groupBy("hash").agg(F.min("message_id").alias("origin"), F.count("*").alias("often")))
+    said = parts.where("own is not null").select("message_id", F.explode(F.coalesce("own_parts", F.array("own"))).alias("hash"))
     # Greetings and the like are in many messages, so the rarest passage decides; then the latest message.
-    found = stored(asked.join(origins, "hash").where("origin < message_id").groupBy("message_id")
-                   .agg(F.max(F.struct((-F.col("often")).alias("rare"), "origin"))["origin"].alias("origin")), "passages")
+    found = stored(latest_before(said, asked).join(said.groupBy("hash").agg(F.count("*").alias("often")), "hash").groupBy("message_id")
+                   .agg(F.max(F.struct((-F.col("often")).alias("rare"), "origin"))["origin"].alias("origin")), "answers")
     return links.join(found, "message_id", "left").select("message_id", "text", F.coalesce("reply_to", "origin").alias("reply_to"))
 
 
