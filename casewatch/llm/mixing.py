@@ -102,10 +102,11 @@ def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
     text has no words, and null is a source like any other. Repeated rows with one
     id are taken or left together. An empty table gives an empty mix.
     """
-    columns = docs.columns
+    # The rows travel whole, so that their other columns cannot meet those of the plan.
+    rows = docs.select("doc_id", "text", "source", F.struct(*(f"`{c}`" for c in docs.columns)).alias("row"))
     slim = stored(sized_rows(docs.select("doc_id", "text", "source"), seed).drop("text"), "mixing")
-    taken = with_copies(sized_rows(docs, seed), mixing_plan(slim)).where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*(f"`{c}`" for c in columns))
+    taken = with_copies(sized_rows(rows, seed), mixing_plan(slim)).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,6 +127,14 @@ def test_mixture_meets_the_sources_budgets(spark, odd_docs):
     assert Counter(mixed.collect()) == Counter(mixing.mix_sources(odd_docs.repartition(3)).collect())
 
 
+def test_mixing_leaves_other_columns_alone(spark):
+    names = ["target", "last", "passes", "source_size", "copies", "row", "_key"]
+    docs = spark.createDataFrame([(i, "some words " * i, "ab"[i % 2], *range(i, i + 7)) for i in range(40)],
+                                 "doc_id long, text string, source string, " + ", ".join(f"{n} int" for n in names))
+    mixed = mixing.mix_sources(docs)
+    assert mixed.columns == docs.columns and mixed.count() > 0 and mixed.exceptAll(docs.crossJoin(spark.range(3)).drop("id")).isEmpty()
+
+
 def _copies(rows):
     copies = Counter()
     for r in rows:
