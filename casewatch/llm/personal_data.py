@@ -12,6 +12,7 @@ Only the counts of vote patterns leave the tasks; there are at most a few hundre
 
 from __future__ import annotations
 
+import ipaddress
 import re
 from collections.abc import Iterator
 
@@ -31,8 +32,16 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
-#: Candidates beyond the strict patterns: phone numbers without a plus sign or run together with
-#: other numbers, and cards of 13 to 15 digits.
+#: Candidates beyond the strict patterns: spelled-out email addresses, IPv6 addresses, phone numbers
+#: without a plus sign or run together with other numbers, and cards of 13 to 15 digits.
+SPELLED_AT = re.compile(r" ?[(\[](?:at|AT)[)\]] ?| (?:at|AT) (?=[A-Za-z0-9-]{1,63} (?:dot|DOT) )")
+SPELLED_DOT = re.compile(r" ?[(\[](?:dot|DOT)[)\]] ?| (?:dot|DOT) ")
+SPELLED_DOMAIN = re.compile(rf"[A-Za-z0-9-]{{1,63}}(?:(?:{SPELLED_DOT.pattern}|\.)[A-Za-z0-9-]{{1,63}})+")
+#: Every text with a spelled-out address has one of these, which are found much faster.
+SPELLED_SIGNS = ("at)", "at]", "AT)", "AT]", " dot ", " DOT ")
+COLON_GROUP = re.compile(r":[0-9A-Fa-f]{0,4}:")
+COLON_GROUPS = re.compile(r"[0-9A-Fa-f:]+")
+HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
 LOOSE_PHONE = re.compile(r"(?<![0-9+.\w])(?:\+[0-9]{1,3}[ ])?(?:\([0-9]{2,4}\)[ ]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9.\w])")
 LOOSE_CARD = re.compile(r"(?<![0-9+.\w-])[0-9]{4}(?:[ -]?[0-9]){9,11}(?![0-9.\w-])")
 
@@ -89,24 +98,65 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def spelled_emails(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses with their signs written as words, as in ``name (at) host (dot) org``."""
+    end = 0
+    for m in SPELLED_AT.finditer(text) if any(sign in text for sign in SPELLED_SIGNS) else ():
+        start, domain = m.start(), SPELLED_DOMAIN.match(text, m.end())
+        while domain and start > end and text[start - 1] in LOCAL_PART:
+            start -= 1
+        if domain and start < m.start():
+            end = domain.end()
+            yield start, end
+
+
+def colon_groups(text: str) -> Iterator[tuple[int, int]]:
+    """Runs of hexadecimal groups between colons: IPv6 addresses, but also times of day."""
+    m = COLON_GROUP.search(text)
+    while m:
+        start = m.start()
+        while start > max(0, m.start() - 4) and text[start - 1] in HEX_DIGITS:
+            start -= 1
+        end = COLON_GROUPS.match(text, start).end()
+        if not (start and text[start - 1].isalnum() or text[end:end + 1].isalnum()):
+            yield start, end
+        m = COLON_GROUP.search(text, end)
+
+
 def loose_spans(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Candidates that do not touch a strict span or one another."""
-    spans, busy = [], sorted((s, e) for _, s, e in taken)
-    if DIGIT.search(text):
-        for kind, pattern in (("card", LOOSE_CARD), ("phone", LOOSE_PHONE)):
-            for m in pattern.finditer(text):
-                if all(m.end() <= s or e <= m.start() for s, e in busy):
-                    spans.append((kind, *m.span()))
-                    busy.append(m.span())
+    spans, busy = [], bytearray(len(text))
+    for _, start, end in taken:
+        busy[start:end] = b"\1" * (end - start)
+    numbers = DIGIT.search(text)
+    for kind, found in (("email", spelled_emails(text)), ("ip", colon_groups(text)),
+                        ("card", (m.span() for m in LOOSE_CARD.finditer(text)) if numbers else ()),
+                        ("phone", (m.span() for m in LOOSE_PHONE.finditer(text)) if numbers else ())):
+        for start, end in found:
+            if busy.find(1, start, end) < 0:
+                spans.append((kind, start, end))
+                busy[start:end] = b"\1" * (end - start)
     return spans
 
 
+def is_ipv6(span: str) -> bool:
+    try:
+        return bool(ipaddress.IPv6Address(span))
+    except ValueError:
+        return False
+
+
 def votes(text: str, kind: str, start: int, end: int) -> str:
     """One character per labeler: ``+`` for personal data, ``-`` against, ``0`` for no opinion."""
     span, before = text[start:end], text[max(0, start - CONTEXT_CHARS):start]
     digits = _digits(span, 0, len(span))
     if kind == "email":
+        span = SPELLED_DOT.sub(".", SPELLED_AT.sub("@", span))
         shape, listed, checked = span.count("@") == 1 and ".." not in span, span.rpartition(".")[2].lower() in DOMAIN_ENDINGS, None
+    elif kind == "ip" and ":" in span:
+        # Addresses in use begin with 2 or 3 (public), fc or fd (private) or fe80 (one network).
+        first = span.partition(":")[0].lower()
+        shape, listed, checked = span.count(":") == 7 or "::" in span, len(first) == 4 and first.startswith(("2", "3", "fc", "fd", "fe80")), is_ipv6(span)
     elif kind == "ip":
         first = int(span.partition(".")[0])
         shape, listed, checked = len(span) >= 7, 0 < first < 240 and first != 127, not any(len(x) > 1 and x[0] == "0" for x in span.split("."))

@@ -1,6 +1,9 @@
 """Language identification, exact search, reply linking and personal data."""
 
+import hashlib
+import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -102,6 +105,27 @@ def test_replies_are_linked_through_parts_of_messages(spark):
         1: (None, 1), 2: (None, 2), 3: (1, 1), 4: (2, 2), 5: (2, 2), 6: (None, 6), 7: (4, 2)}
 
 
+def test_replies_answer_the_latest_message_they_quote(spark):
+    """Made-up threads of few words, against a search through all earlier messages."""
+    rng, said = random.Random(8), []
+    for _ in range(400):
+        own, quoted, deeper = rng.choice(["hello", "yes", "no", "fine"]), None, None
+        if said and rng.random() < 0.7:
+            quoted, deeper = rng.choice(said)[:2] if rng.random() < 0.9 else ("never said", None)
+        said.append((own, quoted, deeper if rng.random() < 0.7 else None))
+    expected = {}
+    for i, (_, quoted, deeper) in enumerate(said):
+        same = [j for j in range(i) if quoted == said[j][0]]
+        expected[i] = max([j for j in same if said[j][1] == deeper] or same, default=None)
+    rows = [(i, "\n".join(mark + t for mark, t in zip(("", "> ", ">> "), turn) if t)) for i, turn in enumerate(said)]
+    found = quoted_replies.conversations(spark.createDataFrame(rows, "message_id long, text string").repartition(5)).collect()
+    assert {r.message_id: r.reply_to for r in found} == expected
+    top = {}
+    for i in expected:
+        top[i] = i if expected[i] is None else top[expected[i]]
+    assert {r.message_id: r.conversation_id for r in found} == top
+
+
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
@@ -138,6 +162,35 @@ def test_personal_data_keeps_strict_spans_and_adds_likely_ones(spark, odd_docs,
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_candidates_of_every_kind_are_judged(spark, tmp_path):
+    """Invented addresses and numbers that no strict pattern finds, beside look-alikes that are none."""
+    texts = {"email": "contact jane.roe{} (at) example (dot) org now", "ip": "server 2001:db8::{} is up", "card": "credit card 3782 822463 100{} expires",
+             "phone": "my phone 030 555 10{} rings"}
+    strict = "mail a{0}@example.org, host 10.1.2.{0}, card 4111 1111 1111 1111, phone +49 30 55510{0}"
+    luhn = [n for n in range(10, 100) if personal_data.luhn(f"3782822463100{n}")]
+    rows = [(i, texts[kind].format(luhn[i % len(luhn)] if kind == "card" else 10 + i % 90)) for i, kind in enumerate(list(texts) * 15)]
+    rows += [(100 + i, strict.format(10 + i)) for i in range(60)] + [(200 + i, f"at 12:30:{10 + i} we met at noon") for i in range(40)] + [(300, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in personal_data.personal_data(spark, str(tmp_path)).collect()}
+    assert len(found) == len(rows)
+    for doc_id, text in rows:
+        r, plain = found[doc_id], sorted(plain_spans(text), key=lambda s: (list(PLAIN).index(s[0]), s[1]))
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{k}:{s}:{e}" for k, s, e in plain).encode()).hexdigest()
+        spans = [s.split(":") for s in r.spans.split(",") if s]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[0] == kind for s in spans) for kind in PLAIN]
+        assert {s[0] for s in spans} == ({list(texts)[doc_id % 4]} if doc_id < 60 else set(PLAIN) if doc_id < 200 else set()), text
+    assert found[0].spans == "email:8:41"
+
+
+def test_a_long_directory_takes_little_time():
+    """Invented numbers."""
+    text = " ".join(f"+49 30 {i:07} 030 555 {i % 9000 + 1000}" for i in range(100_000))
+    start = time.process_time()
+    strict = personal_data.strict_spans(text)
+    personal_data.loose_spans(text, strict)
+    assert time.process_time() - start < 20
+
+
 def test_estimation_finds_reliable_labelers():
     rng = np.random.default_rng(1)
     truth = rng.random(20000) < 0.4
