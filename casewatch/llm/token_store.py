@@ -2,8 +2,8 @@
 
 The store is a Parquet table of shards. A shard holds consecutive documents in
 key order: their ids as one raw payload, and a minimal perfect hash index from
-key to place. The index keeps no keys to compare with; a fingerprint per entry
-tells whether a looked-up key is in the shard.
+key to place. A fingerprint per entry tells whether a looked-up key is in the
+shard; the key stored beside the ids settles the rare chance match.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from casewatch.session import scratch_path, ship_package
 SHARD_BYTES = 8 << 20
 TEXTS_AT_ONCE = 200
 SHARDS = ("part int, shard int, n_tokens long, first_key long, last_key long, keys binary, repeats binary, "
-          "levels binary, bits binary, fingerprints binary, places binary, bounds binary, width int, payload binary")
+          "levels binary, bits binary, counts binary, fingerprints binary, places binary, bounds binary, width int, payload binary")
 
 
 def entry_hashes(keys: np.ndarray, repeats: np.ndarray) -> np.ndarray:
@@ -41,7 +41,8 @@ def build_index(hashes: np.ndarray) -> dict[str, np.ndarray]:
     """A minimal perfect hash of distinct ``hashes`` onto 0 to n - 1, and what is stored there.
 
     On each level the hashes that have a cell to themselves set its bit; the others
-    go on to the next level. An entry's number is the count of bits before its own.
+    go on to the next level. An entry's number is the count of bits before its own;
+    ``counts`` has that number for every 64th bit, so a look-up reads only one word of them.
     """
     left, levels, bits = hashes, [], []
     while len(left):
@@ -51,7 +52,10 @@ def build_index(hashes: np.ndarray) -> dict[str, np.ndarray]:
         levels.append(cells)
         bits.append(alone)
         left = left[~alone[cell]]
-    index = {"levels": np.array(levels, "<i8"), "bits": np.packbits(np.concatenate(bits) if bits else np.empty(0, bool))}
+    cells = np.concatenate([*bits, np.zeros(-sum(levels) % 64, bool)])
+    packed = np.packbits(cells)
+    until = np.cumsum(np.bitwise_count(packed.view(">u8")), dtype=np.int64)
+    index = {"levels": np.array(levels, "<i8"), "bits": packed, "counts": np.concatenate([[0], until[:-1]])[:len(until)].astype("<u4")}
     slots = find_slots(index, hashes)
     index["fingerprints"] = np.empty(len(hashes), "<u2")
     index["fingerprints"][slots] = hashes >> np.uint64(48)
@@ -62,13 +66,15 @@ def build_index(hashes: np.ndarray) -> dict[str, np.ndarray]:
 
 def find_slots(index: dict[str, np.ndarray], hashes: np.ndarray) -> np.ndarray:
     """Each hash's number in the index, -1 where no level has it."""
-    bits = np.unpackbits(index["bits"], count=int(index["levels"].sum())).astype(bool)
-    ranks = np.cumsum(bits) - 1
+    words = index["bits"].view(">u8")
     slots, open_, start = np.full(len(hashes), -1), np.arange(len(hashes)), 0
     for level, cells in enumerate(index["levels"]):
         at = start + _cell(hashes[open_], level, int(cells)).astype(np.int64)
-        slots[open_[bits[at]]] = ranks[at[bits[at]]]
-        open_, start = open_[~bits[at]], start + int(cells)
+        # The bits of the word up to the cell's own, which comes last.
+        upto = words[at >> 6].astype(np.uint64) >> (63 - (at & 63)).astype(np.uint64)
+        own = (upto & np.uint64(1)).astype(bool)
+        slots[open_[own]] = index["counts"][at[own] >> 6].astype(np.int64) + np.bitwise_count(upto[own]) - 1
+        open_, start = open_[~own], start + int(cells)
     return slots
 
 
@@ -81,6 +87,12 @@ def find_places(index: dict[str, np.ndarray], hashes: np.ndarray) -> np.ndarray:
     return np.where(found, index["places"][slots].astype(np.int64), -1)
 
 
+def stored_index(shard: dict[str, bytes]) -> dict[str, np.ndarray]:
+    """The index of a row of the store."""
+    kinds = {"levels": "<i8", "bits": "u1", "counts": "<u4", "fingerprints": "<u2", "places": "<u4"}
+    return {name: np.frombuffer(shard[name], kind) for name, kind in kinds.items()}
+
+
 def _shard(part: int, number: int, keys: list[int | None], ids: list[bytes]) -> dict:
     names = np.array([0 if k is None else k for k in keys], "<i8")
     # A null key is an entry too: it counts from far above any number of repeats.
@@ -96,7 +108,7 @@ def _shard(part: int, number: int, keys: list[int | None], ids: list[bytes]) ->
     known = [k for k in keys if k is not None]
     return {"part": part, "shard": number, "n_tokens": len(whole), "first_key": min(known, default=None),
             "last_key": max(known, default=None), "keys": names.tobytes(), "repeats": repeats.tobytes(),
-            "levels": index["levels"].tobytes(), "bits": index["bits"].tobytes(),
+            "levels": index["levels"].tobytes(), "bits": index["bits"].tobytes(), "counts": index["counts"].tobytes(),
             "fingerprints": index["fingerprints"].tobytes(), "places": index["places"].tobytes(),
             "bounds": bounds.tobytes(), "width": 2 if narrow else 4,
             "payload": whole.astype("<u2" if narrow else "<u4").tobytes()}
@@ -116,7 +128,8 @@ def write_store(docs: DataFrame, tokenizer: str, path: str, shard_bytes: int = S
         part, number, keys, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
         kinds = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("n_tokens", pa.int64()),
                            ("first_key", pa.int64()), ("last_key", pa.int64()),
-                           *((n, pa.binary()) for n in ("keys", "repeats", "levels", "bits", "fingerprints", "places", "bounds")),
+                           *((n, pa.binary()) for n in ("keys", "repeats", "levels", "bits", "counts", "fingerprints", "places",
+                                                       "bounds")),
                            ("width", pa.int32()), ("payload", pa.binary())])
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
@@ -156,8 +169,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
             for row in range(len(batch)):
                 one = {name: batch[name][row].as_py() for name in batch.schema.names}
                 keys, repeats = np.frombuffer(one["keys"], "<i8"), np.frombuffer(one["repeats"], "<i8")
-                index = {"levels": np.frombuffer(one["levels"], "<i8"), "bits": np.frombuffer(one["bits"], np.uint8),
-                         "fingerprints": np.frombuffer(one["fingerprints"], "<u2"), "places": np.frombuffer(one["places"], "<u4")}
+                index = stored_index(one)
                 places = find_places(index, entry_hashes(keys, repeats))
                 bounds = np.frombuffer(one["bounds"], "<i8")
                 payload = np.frombuffer(one["payload"], f"<u{one['width']}")
@@ -189,8 +201,7 @@ def fetch_tokens(spark: SparkSession, path: str, keys: list[int]) -> DataFrame:
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for one in batch.to_pylist():
-                index = {"levels": np.frombuffer(one["levels"], "<i8"), "bits": np.frombuffer(one["bits"], np.uint8),
-                         "fingerprints": np.frombuffer(one["fingerprints"], "<u2"), "places": np.frombuffer(one["places"], "<u4")}
+                index = stored_index(one)
                 inside = wanted[(wanted >= one["first_key"]) & (wanted <= one["last_key"])]
                 stored_keys, stored_repeats = np.frombuffer(one["keys"], "<i8"), np.frombuffer(one["repeats"], "<i8")
                 bounds, payload = np.frombuffer(one["bounds"], "<i8"), np.frombuffer(one["payload"], f"<u{one['width']}")
