@@ -6,7 +6,7 @@ import inspect
 import pytest
 
 from casewatch import queries as q
-from casewatch.operators import conform, explore
+from casewatch.operators import anomalies, conform, explore
 from casewatch.plans.ingest import read_facts, write_facts
 from casewatch.sources.tables import read_table
 
@@ -36,6 +36,12 @@ def test_cleaning_normalizes_each_key_once(spark, tables_dir):
     assert plan.count("upper(trim(district") == 1
 
 
+def test_cleaning_deals_reports_once_and_unsorted(spark, tables_dir):
+    """Reports are neither sorted before they are dealt by series, nor dealt again for steps over series."""
+    plan = plan_of(anomalies.flag_anomalies(conform.conform_cases(read_table(spark, tables_dir, "case_counts"))))
+    assert plan.count("Exchange ") == 1 and "Sort" not in plan[plan.index("Exchange "):]
+
+
 def test_stored_facts_prune_partitions_and_columns(spark, tables_dir, tmp_path):
     path = str(tmp_path / "facts")
     write_facts(conform.conform_cases(read_table(spark, tables_dir, "case_counts")), path)
