@@ -77,6 +77,15 @@ def test_gzip_is_read_natively(spark, tmp_path):
     assert csv.read_cases(spark, str(tmp_path / "c.csv.gz")).first().cases == 2
 
 
+def test_packed_file_is_parsed_by_all_tasks(spark, tmp_path):
+    # made-up rows: blank lines, quotes and a short line, in a file of two joined compressed parts
+    parts = ["\n \nreport_id,`odd,district,cases\n", '1,x," a, ""b""",5\n\n2,,\n3,y,"",7\n']
+    (tmp_path / "c.csv.gz").write_bytes(b"".join(gzip.compress(p.encode()) for p in parts))
+    found = csv.read_cases(spark, str(tmp_path / "c.csv.gz"))
+    assert sorted((r.report_id, r.district, r.cases) for r in found.collect()) == [(1, ' a, "b"', 5), (2, None, None), (3, None, 7)]
+    assert "Exchange hashpartitioning(line" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_dominant_workbooks(spark, tmp_path):
     # a made-up top-disease workbook with a shared and an inline disease name
     _workbook(tmp_path / "top.xlsx", [
