@@ -16,5 +16,15 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         (' North, "x"', 5, "2024-01-01"), ("East", None, "2024-03-01"), ("South", 7, "2024-02-01")]
 
 
+def test_headers_are_found_without_reading_the_files(spark, tmp_path):
+    for name, text in {"a.csv": "x,y\n1,2\n", "b.csv.gz": "y,x\n2,1\n", "c.csv": "", "d.csv": "x,y\n3,4\n"}.items():
+        (tmp_path / name).write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
+    spark.sparkContext.setJobGroup("headers", "find headers")
+    groups = csv._files_by_header(spark, str(tmp_path))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [[file[-8:].split("/")[-1] for file in group] for group in groups] == [["a.csv", "d.csv"], ["b.csv.gz"]]
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
+
+
 def test_numeric_references_become_characters():
     assert workbooks._plain_references("&#9;NORTH&#160;&#xA;&#x1F600;&#60;&#x26;&amp;") == "\tNORTH \n\U0001F600&lt;&amp;&amp;"
