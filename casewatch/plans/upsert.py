@@ -75,9 +75,14 @@ def finish_merges(spark: SparkSession, facts_path: str) -> None:
 
 
 def withdrawn_reports(spark: SparkSession, facts_path: str) -> DataFrame:
-    """The ids of all reports withdrawn from the fact table."""
+    """The ids of all reports withdrawn from the fact table.
+
+    Without any, the table is known to be empty when a query is planned, so that joins with it cost nothing.
+    """
     path, schema = f"{_merge_folder(facts_path)}/withdrawn", flat_schema("report_id bigint")
-    return spark.read.schema(schema).parquet(path).distinct() if _table_exists(spark, path) else spark.createDataFrame([], schema)
+    if _table_exists(spark, path):
+        return spark.read.schema(schema).parquet(path).distinct()
+    return spark.createDataFrame([], schema).where(F.lit(False))
 
 
 def stage_merge(spark: SparkSession, incoming: DataFrame, facts_path: str, staging: str) -> bool:

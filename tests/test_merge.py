@@ -115,3 +115,10 @@ def test_a_first_batch_of_invalid_reports_only(spark, odd_dir, tmp_path):
     upsert.merge_reports(spark, raw, facts_path, quarantine_path, 1)
     assert _sorted(read_facts(spark, facts_path)) == _sorted(conform.conform_cases(raw))
     assert upsert.read_quarantine(spark, quarantine_path).count() == invalid.select("report_id").distinct().count()
+
+
+def test_merge_without_withdrawn_reports_joins_nothing(spark, odd_dir, tmp_path):
+    reports = conform.valid_reports(read_table(spark, odd_dir, "case_counts"))
+    kept = reports.join(upsert.withdrawn_reports(spark, str(tmp_path / "facts")), "report_id", "left_anti")
+    assert kept.count() == reports.count() > 0
+    assert "Join" not in kept._jdf.queryExecution().optimizedPlan().toString()
