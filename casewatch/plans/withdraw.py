@@ -32,16 +32,17 @@ def withdraw_reports(spark: SparkSession, reports: DataFrame, ids: DataFrame, fa
         f"{upsert._merge_folder(facts_path)}/withdrawn")
     withdrawn, facts = upsert.withdrawn_reports(spark, facts_path), read_facts(spark, facts_path)
     old = facts.join(withdrawn, "report_id", "left_semi").select(*GRAIN, F.col("report_id").alias("old_report_id"), F.col("cases").alias("old_cases"))
-    left = valid_reports(reports).join(withdrawn, "report_id", "left_anti").join(old.select(*GRAIN), [*GRAIN], "left_semi")
+    # Few reports share a count with a withdrawn one, so that join comes first.
+    left = valid_reports(reports).join(old.select(*GRAIN), [*GRAIN], "left_semi").join(withdrawn, "report_id", "left_anti")
     changes = old.join(latest_per_grain(left), [*GRAIN], "left").checkpoint()  # before the table they come from changes
     # A few years at most; as literals they keep the scan to those partitions.
-    years = {r.year for r in changes.select(F.year("month").alias("year")).distinct().collect()}
-    if years:
+    lost = {r.year: r.lost for r in changes.groupBy(F.year("month").alias("year")).agg(F.count_if(F.isnull("report_id")).alias("lost")).collect()}
+    if years := list(lost):
         others = facts.join(changes.select(*GRAIN), [*GRAIN], "left_anti")
         remaining = others.unionByName(changes.where("report_id is not null").select(*FACT_COLUMNS))
         touched = remaining.where(F.col("year").isin(years))
         # Replacing years cannot remove one that has no facts any more, so then the whole table is replaced.
-        whole = {r.year for r in touched.select("year").distinct().collect()} != years
+        whole = any(r["count"] == lost[r.year] for r in facts.where(F.col("year").isin(years)).groupBy("year").count().collect())
         merge = f"{upsert.WHOLE if whole else ''}{uuid.uuid4().hex}"
         write_facts(remaining if whole else touched, f"{upsert._merge_folder(facts_path)}/staged/{merge}")
         upsert._mark(spark, facts_path, merge, "staged")
