@@ -9,16 +9,20 @@ from __future__ import annotations
 
 import os
 import re
+import string
+import struct
 import unicodedata
 
-import numpy as np
-
 #: White space as the tokenizers' patterns see it.
 _SPACE = r"\t-\r \x85\xa0  -     　"
 #: For tokenizers that drop white space.
 WORDS = re.compile(f"[^{_SPACE}]+")
 #: For tokenizers that keep white space and join one blank to the next word.
 WORDS_WITH_BLANKS = re.compile(f"[ \\n]?[^{_SPACE}]+|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]+")
+#: Marks at the end of a word are tokens of their own where a letter or digit stands before them.
+#: An apostrophe may belong to a contraction.
+MARKS = string.punctuation.replace("'", "")
+BEFORE_MARKS = frozenset(string.ascii_letters + string.digits + "àáâäãåæçèéêëìíîïñòóôöõøùúûüýßÀÁÂÄÃÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÖÕØÙÚÛÜÝ")
 #: Distinct words in each half of a worker's memory (about 80 MB).
 REMEMBERED = 400_000
 LONGEST_REMEMBERED = 200
@@ -36,6 +40,13 @@ def lower_case(text: str) -> str:
     return lower if unicodedata.is_normalized("NFC", lower) else text
 
 
+def divide(text: str, pieces: re.Pattern) -> list[str]:
+    """``pieces.findall(text)``, in less time for texts without rare white space."""
+    if pieces is WORDS and not any(control in text for control in "\x1c\x1d\x1e\x1f"):
+        return text.split()
+    return pieces.findall(text)
+
+
 class Encoder:
     """Encodes texts with one tokenizer file; ids come as little-endian unsigned 32-bit integers."""
 
@@ -50,12 +61,23 @@ class Encoder:
         self.earlier: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, dtype="<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in found]
 
     def learn(self, words: list[str]) -> None:
-        """Remember the ids of ``words``, taking over those that the older half still has."""
+        """Remember the ids of ``words``, taking over those that the older half still has.
+
+        A word is encoded once for all the marks that may follow it.
+        """
         self.known.update((word, self.earlier[word]) for word in words if word in self.earlier)
         new = [word for word in words if word not in self.earlier]
+        marked = {word: bare for word in new if (bare := word.rstrip(MARKS)) != word and bare[-1:] in BEFORE_MARKS
+                  and len(word) <= LONGEST_REMEMBERED}
+        if marked:
+            parts = set(marked.values()).union(word[len(bare):] for word, bare in marked.items())
+            self.learn([part for part in parts if part not in self.known])
+            self.known.update((word, self.known[bare] + self.known[word[len(bare):]]) for word, bare in marked.items())
+            new = [word for word in new if word not in self.known]
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
             self.known.update(zip(part, self.ids(part)))
@@ -70,14 +92,15 @@ class Encoder:
         # Some tokenizers lower-case every text; doing it first leaves fewer distinct words.
         plain = [lower_case(text) for text in texts] if self.pieces is WORDS else texts
         whole = {i: self.ids([texts[i]])[0] for i, text in enumerate(plain) if any(token in text for token in self.added)}
-        divided = [[] if i in whole else self.pieces.findall(text) for i, text in enumerate(plain)]
+        divided = [[] if i in whole else divide(text, self.pieces) for i, text in enumerate(plain)]
         words = set().union(*divided)
         if len(self.known) > REMEMBERED:
             # The memory has two halves; when the newer one is full, the older one goes.
             self.known, self.earlier = {}, self.known
-        self.learn([word for word in words if word not in self.known])
+        new = [word for word in words if word not in self.known]
+        self.learn(new)
         encoded = [whole.get(i, b"") + b"".join(map(self.known.__getitem__, found)) + b"\0\0\0\0" for i, found in enumerate(divided)]
-        for word in words:
+        for word in new:
             if len(word) > LONGEST_REMEMBERED:
                 del self.known[word]
         return encoded

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from casewatch.llm import mixing, packing, token_store
-from casewatch.llm.tokens import tokenizer_file
+from casewatch.llm.tokens import WORDS, WORDS_WITH_BLANKS, Encoder, tokenizer_file
 
 
 def plain_ids(name, text):
@@ -61,6 +61,16 @@ def test_index_is_minimal_and_rejects_strangers():
     assert (strangers >= 0).mean() < 0.01
 
 
+@pytest.mark.parametrize("name, pieces", [("word_bpe_49k.json", WORDS), ("byte_bpe_50k.json", WORDS_WITH_BLANKS)])
+def test_words_are_encoded_once_for_all_marks_after_them(monkeypatch, name, pieces):
+    encoder, asked, ids = Encoder(tokenizer_file(name), pieces), [], Encoder.ids
+    monkeypatch.setattr(encoder, "ids", lambda texts: asked.extend(texts) or ids(encoder, texts))
+    texts = ["the river, the river. the river?! the river", "river's, river', caf\u00e9, cafe\u0301, 12%, a\u2026, ,, \u03c3.", "a,\u0301 b\x1c, " + "x" * 300 + "."]
+    found = encoder.encode(texts)
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [plain_ids(name, text) for text in texts]
+    assert len([word for word in asked if word.strip(" ,.?!") == "river"]) == 1
+
+
 def test_packed_pieces_hold_all_ids_without_gaps(spaced_docs):
     found = packing.pack_documents(spaced_docs, tokenizer_file("word_bpe_49k.json")).collect()
     expected = Counter()
